@@ -3,7 +3,8 @@
 from ledgerflow.functions.amounts import signed_amount, side_amount, money_sum
 from ledgerflow.functions.periods import (
     day_after, fiscal_lookback_start, month_bounds, month_end_cutoff,
-    month_start, parse_day, this_month_cutoff, yyyymm, yyyymmdd,
+    month_start, parse_day, this_month_cutoff, yyyymm, yyyymmdd, ym_text, ymd_text, prior_month_last_day,
+    parse_month,
 )
 from ledgerflow.functions.text import (
     first_chars, join_text, or_empty, strip_last_chars, substr_from,
@@ -12,6 +13,7 @@ from ledgerflow.functions.text import (
 __all__ = [
     "signed_amount", "side_amount", "money_sum", "day_after", "fiscal_lookback_start",
     "month_bounds", "month_end_cutoff", "month_start", "parse_day",
-    "this_month_cutoff", "yyyymm", "yyyymmdd", "first_chars", "join_text",
+    "this_month_cutoff", "yyyymm", "yyyymmdd", "ym_text", "ymd_text",
+    "prior_month_last_day", "parse_month", "first_chars", "join_text",
     "or_empty", "strip_last_chars", "substr_from",
 ]

@@ -101,3 +101,25 @@ def yyyymmdd(col: Column | str) -> Column:
 def yyyymm(col: Column | str) -> Column:
     col = F.col(col) if isinstance(col, str) else col
     return F.date_format(col, "yyyyMM")
+
+
+def ymd_text(col: Column | str) -> Column:
+    """``yyyymmdd`` text built from year, month and day parts.
+
+    Follows the ledger extracts' convention of concatenating the parts with
+    NULLs skipped and zero-padding month and day to two characters, so a NULL
+    date reads ``'00'`` rather than NULL.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.concat_ws("", F.year(col).cast("string"), _pad2(F.month(col)), _pad2(F.dayofmonth(col)))
+
+
+def ym_text(col: Column | str) -> Column:
+    """``yyyymm`` text with the same NULL convention (a NULL date reads ``'0'``)."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.concat_ws("", F.year(col).cast("string"), _pad2(F.month(col)))
+
+
+def _pad2(part: Column) -> Column:
+    """``'0'`` prefixed, last two characters kept: ``7`` -> ``'07'``, NULL -> ``'0'``."""
+    return F.right(F.concat_ws("", F.lit("0"), part.cast("string")), F.lit(2))

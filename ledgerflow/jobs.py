@@ -10,33 +10,216 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import gl
+from ledgerflow.plans import allocation, contracts, gl, invoices, journal, subledger, tax
 from ledgerflow.sources import Tables
 
 
+def _t(spark: SparkSession, base: str) -> Tables:
+    return Tables(spark, base)
+
+
+# GL assignment
 def gl_journal_extract(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_journal_extract(Tables(spark, base))
+    return gl.gl_journal_extract(_t(spark, base))
 
 
 def gl_account_activity(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_account_activity(Tables(spark, base))
+    return gl.gl_account_activity(_t(spark, base))
 
 
 def gl_rule_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_rule_matrix(Tables(spark, base))
+    return gl.gl_rule_matrix(_t(spark, base))
 
 
 def gl_unassigned_lines(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_unassigned_lines(Tables(spark, base))
+    return gl.gl_unassigned_lines(_t(spark, base))
 
 
 def gl_rule_ties(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_rule_ties(Tables(spark, base))
+    return gl.gl_rule_ties(_t(spark, base))
 
 
 def gl_trial_balance(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_trial_balance(Tables(spark, base))
+    return gl.gl_trial_balance(_t(spark, base))
 
 
 def gl_rule_usage(spark: SparkSession, base: str) -> DataFrame:
-    return gl.gl_rule_usage(Tables(spark, base))
+    return gl.gl_rule_usage(_t(spark, base))
+
+
+# Journal activity and quality
+def journal_net_by_account_month(spark: SparkSession, base: str) -> DataFrame:
+    return journal.journal_net_by_account_month(_t(spark, base))
+
+
+def journal_validation_report(spark: SparkSession, base: str) -> DataFrame:
+    return journal.journal_validation_report(_t(spark, base))
+
+
+def journal_repeat_report(spark: SparkSession, base: str) -> DataFrame:
+    return journal.journal_repeat_report(_t(spark, base))
+
+
+def late_journal_postings(spark: SparkSession, base: str) -> DataFrame:
+    return journal.late_journal_postings(_t(spark, base))
+
+
+def orphan_journal_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return journal.orphan_journal_accounts(_t(spark, base))
+
+
+def top_billing_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return journal.top_billing_accounts(_t(spark, base))
+
+
+def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return journal.approx_distinct_accounts(_t(spark, base))
+
+
+def journal_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return journal.journal_amount_quantiles(_t(spark, base))
+
+
+# Charges and tax
+def charge_tax_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return tax.charge_tax_reconciliation(_t(spark, base))
+
+
+def charge_tax_report(spark: SparkSession, base: str) -> DataFrame:
+    return tax.charge_tax_report(_t(spark, base))
+
+
+def untaxed_charges(spark: SparkSession, base: str) -> DataFrame:
+    return tax.untaxed_charges(_t(spark, base))
+
+
+def tax_by_state_month(spark: SparkSession, base: str) -> DataFrame:
+    return tax.tax_by_state_month(_t(spark, base))
+
+
+# Invoices
+def invoice_detail_for_month(spark: SparkSession, base: str) -> DataFrame:
+    return invoices.invoice_detail_for_month(_t(spark, base))
+
+
+def invoice_file_versions(spark: SparkSession, base: str) -> DataFrame:
+    return invoices.invoice_file_versions(_t(spark, base))
+
+
+def invoice_charge_differences(spark: SparkSession, base: str) -> DataFrame:
+    return invoices.invoice_charge_differences(_t(spark, base))
+
+
+# Contract audits
+def contract_amount_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.contract_amount_mismatches(_t(spark, base))
+
+
+def contract_mismatch_summary(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.contract_mismatch_summary(_t(spark, base))
+
+
+def latest_crm_prices(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.latest_crm_prices(_t(spark, base))
+
+
+def unpriced_obligations(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.unpriced_obligations(_t(spark, base))
+
+
+def crm_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.crm_price_changes(_t(spark, base))
+
+
+def obligation_group_net_totals(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.obligation_group_net_totals(_t(spark, base))
+
+
+def autorenewal_links(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.autorenewal_links(_t(spark, base))
+
+
+def flag_autorenewals(spark: SparkSession, base: str) -> DataFrame:
+    return contracts.flag_autorenewals(_t(spark, base))
+
+
+# Revenue subledger
+def revenue_waterfall(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.revenue_waterfall(_t(spark, base))
+
+
+def pending_revenue_by_book_month(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.pending_revenue_by_book_month(_t(spark, base))
+
+
+def revenue_by_period(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.revenue_by_period(_t(spark, base))
+
+
+def asset_liability_position(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.asset_liability_position(_t(spark, base))
+
+
+def asset_liability_history(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.asset_liability_history(_t(spark, base))
+
+
+def deferred_revenue_billing_entries(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.deferred_revenue_billing_entries(_t(spark, base))
+
+
+def deferred_revenue_release_entries(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.deferred_revenue_release_entries(_t(spark, base))
+
+
+def deferred_revenue_rollforward(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.deferred_revenue_rollforward(_t(spark, base))
+
+
+def schedule_vs_recognised(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.schedule_vs_recognised(_t(spark, base))
+
+
+def journal_entry_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.journal_entry_balance_check(_t(spark, base))
+
+
+def posted_lines_without_je(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.posted_lines_without_je(_t(spark, base))
+
+
+def items_with_multiple_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.items_with_multiple_forecasts(_t(spark, base))
+
+
+def late_subledger_postings(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.late_subledger_postings(_t(spark, base))
+
+
+def approx_items_per_period(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.approx_items_per_period(_t(spark, base))
+
+
+def schedule_period_labels(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.schedule_period_labels(_t(spark, base))
+
+
+def load_subledger_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return subledger.load_subledger_snapshot(_t(spark, base))
+
+
+# Allocation
+def allocation_intervals(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocation_intervals(_t(spark, base))
+
+
+def allocation_amounts(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocation_amounts(_t(spark, base))
+
+
+def allocation_detail(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocation_detail(_t(spark, base))
+
+
+def bundle_allocation_totals(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.bundle_allocation_totals(_t(spark, base))
