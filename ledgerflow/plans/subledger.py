@@ -229,8 +229,8 @@ def asset_liability_history(t: Mapping[str, DataFrame], start: str = "2023-01",
     months = spans.select("*", F.explode(F.sequence(span_from, span_to)).alias("_m"))
     as_of_month = F.make_date(
         F.floor((F.col("_m") - 1) / 12).cast("int"), ((F.col("_m") - 1) % 12 + 1).cast("int"), F.lit(1))
-    return months.select(as_of_month.alias("as_of_month"),
-                         *_position_columns(F.col("_cum"), F.col("_thru")))
+    return months.select(as_of_month.alias("as_of_month"), *_position_columns(F.col("_cum"), F.col("_thru"))) \
+        .select("as_of_month", "order_group", "thru_date", "asslia_flg", "amount")
 
 
 # ---------------------------------------------------------------------------
