@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import allocation, contracts, gl, invoices, journal, subledger, tax
+from ledgerflow.plans import allocation, contracts, gl, ingest, invoices, journal, subledger, tax
 from ledgerflow.sources import Tables
+from ledgerflow.sources.sinks import output_root
+from ledgerflow.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -223,3 +225,38 @@ def allocation_detail(spark: SparkSession, base: str) -> DataFrame:
 
 def bundle_allocation_totals(spark: SparkSession, base: str) -> DataFrame:
     return allocation.bundle_allocation_totals(_t(spark, base))
+
+
+# Loading
+def ingest_billing_journal(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.ingest_billing_journal(spark, base, output_root(spark, "ingest_billing_journal", base))
+
+
+# Streams: each runs over the files present now and returns its result table.
+def journal_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_journal_stream_ingest(spark, base, output_root(spark, "journal_stream_ingest", base))
+
+
+def journal_stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_journal_stream_daily_totals(
+        spark, base, output_root(spark, "journal_stream_daily_totals", base))
+
+
+def journal_stream_gl_assignment(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_journal_stream_gl_assignment(
+        spark, base, output_root(spark, "journal_stream_gl_assignment", base))
+
+
+def sales_stream_renewal_detection(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_sales_stream_renewal_detection(
+        spark, base, output_root(spark, "sales_stream_renewal_detection", base))
+
+
+def schedule_stream_pending_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_schedule_stream_pending_revenue(
+        spark, base, output_root(spark, "schedule_stream_pending_revenue", base))
+
+
+def invoice_stream_latest_versions(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_invoice_stream_latest_versions(
+        spark, base, output_root(spark, "invoice_stream_latest_versions", base))

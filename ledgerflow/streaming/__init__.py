@@ -1,0 +1 @@
+"""Structured Streaming jobs; see :mod:`ledgerflow.streaming.jobs`."""
