@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import allocation, contracts, gl, ingest, invoices, journal, subledger, tax
+from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, subledger, suggest, tax
 from ledgerflow.sources import Tables
+from ledgerflow.sources.remote import land_sales_snapshot
 from ledgerflow.sources.sinks import output_root
 from ledgerflow.streaming import jobs as streams
 
@@ -260,3 +261,23 @@ def schedule_stream_pending_revenue(spark: SparkSession, base: str) -> DataFrame
 def invoice_stream_latest_versions(spark: SparkSession, base: str) -> DataFrame:
     return streams.run_invoice_stream_latest_versions(
         spark, base, output_root(spark, "invoice_stream_latest_versions", base))
+
+
+# Month-end set, remote feed snapshot, account suggestion
+def month_end_close_run(spark: SparkSession, base: str) -> DataFrame:
+    return close.month_end_close_run(spark, base, output_root(spark, "month_end_close_run", base))
+
+
+def sales_feed_remote_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Land the sales feed as a partitioned snapshot.
+
+    On a cluster the feed comes from :func:`ledgerflow.sources.remote.read_remote_sales`
+    (a partitioned JDBC read); here the sales table in ``base`` is that feed.
+    """
+    feed = _t(spark, base)["sales_txns"]
+    path = land_sales_snapshot(feed, output_root(spark, "sales_feed_remote_snapshot", base))
+    return spark.read.parquet(path)
+
+
+def gl_account_suggestion(spark: SparkSession, base: str) -> DataFrame:
+    return suggest.gl_account_suggestion(_t(spark, base))

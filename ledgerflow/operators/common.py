@@ -104,14 +104,14 @@ def update_matched(target: DataFrame, matched_keys: DataFrame, on: Sequence[str]
 def rate_ranges(df: DataFrame, keys: Sequence[str], price: str, out: str = "rate") -> DataFrame:
     """One row per group with ``out`` = the value, or ``"min to max"`` when they differ."""
     agg = df.groupBy(*keys).agg(F.min(price).alias("_lo"), F.max(price).alias("_hi"))
-    lo = _number_text(F.col("_lo"))
-    hi = _number_text(F.col("_hi"))
+    lo = number_text(F.col("_lo"))
+    hi = number_text(F.col("_hi"))
     text = F.when(F.col("_lo") == F.col("_hi"), lo).otherwise(F.concat_ws(" to ", lo, hi))
     return agg.select(*keys, text.alias(out), F.col("_lo").alias("min_" + price),
                       F.col("_hi").alias("max_" + price))
 
 
-def _number_text(col: Column) -> Column:
+def number_text(col: Column) -> Column:
     """Decimal as text without trailing zeros (``120``, ``0.5``)."""
     text = col.cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
