@@ -5,17 +5,13 @@ WITH b AS (
   WHERE upper(rtrim(sxstatus)) = 'A' AND upper(rtrim(bundle_status)) = 'A'
     AND upper(rtrim(sxrowdeleted)) = 'N' AND upper(rtrim(bundle_rowdeleted)) = 'N'
 ),
-n AS (
-  SELECT a.order_group_code, a.sxbundleid, a.alloc_day, a.sxallocoption,
-    (SELECT min(c.sxbundleid) FROM b c WHERE c.order_group_code = a.order_group_code AND c.sxbundleid > a.sxbundleid) AS next_id
-  FROM b a
-),
 s AS (
-  SELECT n.order_group_code, n.sxbundleid, n.alloc_day AS alloc_begin,
-    COALESCE(CAST((SELECT min(c.alloc_day) FROM b c WHERE c.order_group_code = n.order_group_code AND c.sxbundleid = n.next_id) - INTERVAL 1 DAY AS DATE),
+  SELECT order_group_code, sxbundleid, alloc_day AS alloc_begin,
+    COALESCE(CAST(lead(alloc_day) OVER (PARTITION BY order_group_code
+                                        ORDER BY sxbundleid, alloc_day, sxallocoption NULLS FIRST) - INTERVAL 1 DAY AS DATE),
              DATE '2025-06-30') AS alloc_end,
-    n.sxallocoption
-  FROM n
+    sxallocoption
+  FROM b
 ),
 iv AS (SELECT * FROM s WHERE alloc_begin < alloc_end),
 je AS (
