@@ -123,3 +123,25 @@ def ym_text(col: Column | str) -> Column:
 def _pad2(part: Column) -> Column:
     """``'0'`` prefixed, last two characters kept: ``7`` -> ``'07'``, NULL -> ``'0'``."""
     return F.right(F.concat_ws("", F.lit("0"), part.cast("string")), F.lit(2))
+
+
+def in_batch_range(journal, start: dt.datetime | None = None, end: dt.datetime | None = None,
+                   col: str = "ctcr_batch_prog_dt"):
+    """Journal rows with ``start <= col < end`` (either bound optional).
+
+    The bounds are literal timestamps, pushed to the Parquet scan.  When the
+    journal is the month-partitioned table written by the ingest job (it has
+    a ``batch_month`` column), the same range is also applied to
+    ``batch_month``, so whole months outside it are never listed or read.
+    """
+    out = journal
+    if start is not None:
+        out = out.filter(F.col(col) >= F.lit(start))
+    if end is not None:
+        out = out.filter(F.col(col) < F.lit(end))
+    if "batch_month" in journal.columns:
+        if start is not None:
+            out = out.filter(F.col("batch_month") >= F.lit(start.date().replace(day=1)))
+        if end is not None:
+            out = out.filter(F.col("batch_month") <= F.lit((end - dt.timedelta(microseconds=1)).date().replace(day=1)))
+    return out

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import fiscal_lookback_start, month_start, signed_amount, substr_from
+from ledgerflow.functions import fiscal_lookback_start, in_batch_range, month_start, signed_amount, substr_from
 
 MONEY_TOTAL = "decimal(29,4)"
 DEFAULT_AS_OF = "2025-01-02"
@@ -32,7 +32,7 @@ CHARGE_COLUMNS = ("ctcr_batch_prog_dt", "posting_date", "acnt_type", "charging_t
 
 def _lines_with_elements(journal: DataFrame, elements: DataFrame, as_of) -> DataFrame:
     """Journal lines in the look-back window joined to the element they bill."""
-    j = journal.filter(F.col("ctcr_batch_prog_dt") >= F.lit(fiscal_lookback_start(as_of))).select(
+    j = in_batch_range(journal, fiscal_lookback_start(as_of)).select(
         "ctcr_batch_prog_dt", "posting_date", "account_id", "ar_entity_id", "activity_type",
         "logical_acnt", "acnt_type", "charging_type", "reason_code",
         signed_amount("activity_amt", "cr_dr_ind").alias("je_amt"))
