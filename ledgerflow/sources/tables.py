@@ -84,19 +84,29 @@ class Tables(Mapping):
     declared schema and normalisation.  ``overrides`` replaces individual
     tables with DataFrames built elsewhere (a JDBC read, a stream batch, a
     test fixture).
+
+    ``normalised=True`` declares that the folder already holds normalised
+    tables -- the journal written by the ingest job, or the snapshot written
+    by :func:`ledgerflow.sources.sinks.write_subledger_snapshot` -- so they
+    are read as stored.  Equality filters on code columns then reach the
+    Parquet scan as pushed filters, which the load-time projection would
+    otherwise block; at scale, normalise once on load and report from the
+    normalised snapshot.
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,
-                 overrides: Mapping[str, DataFrame] | None = None):
+                 overrides: Mapping[str, DataFrame] | None = None, normalised: bool = False):
         self.spark = spark
         self.base = base
+        self.normalised = normalised
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             if self.base is None:
                 raise KeyError(name)
-            self._cache[name] = read_table(self.spark, self.base, name)
+            self._cache[name] = read_raw(self.spark, self.base, name) if self.normalised \
+                else read_table(self.spark, self.base, name)
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:

@@ -190,3 +190,23 @@ def test_declared_schemas_cover_money_as_decimal():
                 assert isinstance(f.dataType, DecimalType), (name, f.name)
     assert isinstance(SCHEMAS["journal"]["prod_issue_num"].dataType, IntegerType)
     assert isinstance(SCHEMAS["journal"]["ctcr_batch_prog_dt"].dataType, TimestampNTZType)
+
+
+def test_normalised_snapshot_reads_as_stored_and_pushes_code_filters(spark, data_root, tmp_path):
+    import os
+    from ledgerflow.plans import subledger
+    from ledgerflow.sources import Tables
+    from ledgerflow.sources.sinks import write_subledger_snapshot
+    src = os.path.join(data_root, "sf0.001")
+    paths = write_subledger_snapshot(spark, src, str(tmp_path), version="1")
+    snap = str(tmp_path / "snap")
+    os.makedirs(snap)
+    for name, path in paths.items():
+        os.symlink(path, os.path.join(snap, f"{name}.parquet"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    direct = subledger.revenue_by_period(Tables(spark, src))
+    from_snapshot = subledger.revenue_by_period(Tables(spark, snap, normalised=True))
+    assert direct.collect() == from_snapshot.collect()
+    plan = from_snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(book_code,STD)" in plan
+    assert "EqualTo(book_code,STD)" not in direct._jdf.queryExecution().executedPlan().toString()
