@@ -15,6 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-free timestamp literal (``timestamp_ntz``).
+
+    Python datetimes become zone-aware literals interpreted in the process's
+    time zone; the tables' times carry no zone, so every bound is built from
+    its text instead and compares the same under any session time zone.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_day(value: str | dt.date | dt.datetime) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
@@ -136,9 +148,9 @@ def in_batch_range(journal, start: dt.datetime | None = None, end: dt.datetime |
     """
     out = journal
     if start is not None:
-        out = out.filter(F.col(col) >= F.lit(start))
+        out = out.filter(F.col(col) >= ntz(start))
     if end is not None:
-        out = out.filter(F.col(col) < F.lit(end))
+        out = out.filter(F.col(col) < ntz(end))
     if "batch_month" in journal.columns:
         if start is not None:
             out = out.filter(F.col("batch_month") >= F.lit(start.date().replace(day=1)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
-    first_chars, month_bounds, month_start, or_empty, prior_month_last_day,
+    first_chars, month_bounds, month_start, ntz, or_empty, prior_month_last_day,
     side_amount, strip_last_chars, ym_text, ymd_text,
 )
 
@@ -121,7 +121,7 @@ def revenue_by_period(t: Mapping[str, DataFrame], year: int = 2024, month: int =
     lo, hi = month_bounds(f"{year:04d}-{month:02d}")
     entries = live_entries(t["subledger_entries"]).filter(
         (F.col("book_code") == F.lit(book)) & (F.col("acct_type_code") == F.lit("SALES"))
-        & (F.col("je_date") >= F.lit(lo)) & (F.col("je_date") < F.lit(hi)))
+        & (F.col("je_date") >= ntz(lo)) & (F.col("je_date") < ntz(hi)))
     items = t["revenue_items"].filter(live("sxrowdeleted")).select(
         F.col("sxid").alias("sxrevitemid"), F.col("sxsource").alias("item_source"),
         F.col("product_code").alias("item_product"), F.col("udac").alias("item_udac"),
@@ -268,7 +268,7 @@ def deferred_revenue_entries(t: Mapping[str, DataFrame], as_of="2025-01-15",
     entries = t["subledger_entries"].filter(
         live("sxrowdeleted", "je_rowdeleted", "detail_rowdeleted")
         & (F.col("book_code") == F.lit(book)) & (F.col("acct_type_code") == F.lit("DR"))
-        & (F.col("period_startdate") <= F.lit(day)) & (F.col("period_enddate") >= F.lit(day)))
+        & (F.col("period_startdate") <= ntz(day)) & (F.col("period_enddate") >= ntz(day)))
     if side == "billing":
         entries = entries.filter(F.col("sxforecastdetid").isNull())
     elif side == "release":
