@@ -9,6 +9,7 @@ calling the plan functions in :mod:`ledgerflow.plans` directly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, subledger, suggest, tax
 from ledgerflow.sources import Tables
@@ -276,7 +277,9 @@ def sales_feed_remote_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """
     feed = _t(spark, base)["sales_txns"]
     path = land_sales_snapshot(feed, output_root(spark, "sales_feed_remote_snapshot", base))
-    return spark.read.parquet(path)
+    landed = spark.read.parquet(path)
+    return landed.select(*[F.col(c) for c in feed.columns if c != "source_system"],
+                         F.col("source_system").cast("string"), F.col("created_month").cast("string"))
 
 
 def gl_account_suggestion(spark: SparkSession, base: str) -> DataFrame:
