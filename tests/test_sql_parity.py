@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB.
+"""Each job that has a SQL statement of its result returns the same rows as that SQL run in DuckDB.
 
 The SQL files beside the plans state what a job returns, written from the job
 definitions independently of the DataFrame code (aggregate-and-join-back where
