@@ -1,6 +1,8 @@
 """Generic table operators used across the jobs.
 
 * :func:`bounded_broadcast` -- broadcast a side only after proving its size.
+* :func:`checkpointed` -- save a small derived result once under the shared
+  checkpoint folder.
 * :func:`latest_version` -- rows at their key's highest version (ties kept).
 * :func:`with_net_totals` -- group count and net/positive/penny/negative sums.
 * :func:`update_matched` -- update rows whose key is in a match set, pass the
@@ -31,6 +33,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder.
+
+    For small results derived from large inputs (the rule-matched attribute
+    combinations of the journal): the size check before a broadcast and the
+    join itself then read the saved rows instead of recomputing them from the
+    large input, and the lineage is cut there, so a lost executor never
+    re-runs the scan behind it.  The folder is ``spark.checkpoint.dir``.
+    """
+    from ledgerflow.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Rows whose ``version`` is the maximum of their key group.
 
