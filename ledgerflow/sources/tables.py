@@ -99,7 +99,8 @@ class Tables(Mapping):
         self.spark = spark
         self.base = base
         self.normalised = normalised
-        self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._overrides: dict[str, DataFrame] = dict(overrides or {})
+        self._cache: dict[str, DataFrame] = dict(self._overrides)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -110,7 +111,8 @@ class Tables(Mapping):
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
-        if self.base is None:
+        """The table as stored (no normalisation); an override is returned as given."""
+        if name in self._overrides or self.base is None:
             return self[name]
         return read_raw(self.spark, self.base, name)
 
