@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, subledger, suggest, tax
 from ledgerflow.sources import Tables
 from ledgerflow.sources.remote import land_sales_snapshot
-from ledgerflow.sources.sinks import output_root
+from ledgerflow.sources.sinks import output_root, write_snapshot, write_subledger_snapshot
 from ledgerflow.streaming import jobs as streams
 
 
@@ -22,6 +22,11 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _written(spark: SparkSession, job: str, base: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new snapshot version of the job's output and return what was written."""
+    return spark.read.parquet(write_snapshot(df, output_root(spark, job, base), job)).select(*df.columns)
+
+
 # GL assignment
 def gl_journal_extract(spark: SparkSession, base: str) -> DataFrame:
     return gl.gl_journal_extract(_t(spark, base))
@@ -90,7 +95,8 @@ def charge_tax_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def charge_tax_report(spark: SparkSession, base: str) -> DataFrame:
-    return tax.charge_tax_report(_t(spark, base))
+    """The report table behind the tax dashboard, written as a new snapshot."""
+    return _written(spark, "charge_tax_report", base, tax.charge_tax_report(_t(spark, base)))
 
 
 def untaxed_charges(spark: SparkSession, base: str) -> DataFrame:
@@ -144,7 +150,8 @@ def autorenewal_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flag_autorenewals(spark: SparkSession, base: str) -> DataFrame:
-    return contracts.flag_autorenewals(_t(spark, base))
+    """The updated obligations table, written as a new snapshot (never over its input)."""
+    return _written(spark, "flag_autorenewals", base, contracts.flag_autorenewals(_t(spark, base)))
 
 
 # Revenue subledger
@@ -169,11 +176,15 @@ def asset_liability_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deferred_revenue_billing_entries(spark: SparkSession, base: str) -> DataFrame:
-    return subledger.deferred_revenue_billing_entries(_t(spark, base))
+    """The billing-side extract for the ledger load, written as a new snapshot."""
+    return _written(spark, "deferred_revenue_billing_entries", base,
+                    subledger.deferred_revenue_billing_entries(_t(spark, base)))
 
 
 def deferred_revenue_release_entries(spark: SparkSession, base: str) -> DataFrame:
-    return subledger.deferred_revenue_release_entries(_t(spark, base))
+    """The release-side extract for the ledger load, written as a new snapshot."""
+    return _written(spark, "deferred_revenue_release_entries", base,
+                    subledger.deferred_revenue_release_entries(_t(spark, base)))
 
 
 def deferred_revenue_rollforward(spark: SparkSession, base: str) -> DataFrame:
@@ -209,7 +220,10 @@ def schedule_period_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_subledger_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    return subledger.load_subledger_snapshot(_t(spark, base))
+    """Write the four normalised subledger tables; return the revenue items as written."""
+    paths = write_subledger_snapshot(spark, base, output_root(spark, "load_subledger_snapshot", base))
+    written = Tables(spark, overrides={"revenue_items": spark.read.parquet(paths["revenue_items"])})
+    return subledger.load_subledger_snapshot(written)
 
 
 # Allocation
