@@ -128,6 +128,11 @@ def rate_ranges(df: DataFrame, keys: Sequence[str], price: str, out: str = "rate
 
 
 def number_text(col: Column) -> Column:
-    """Decimal as text without trailing zeros (``120``, ``0.5``)."""
+    """Decimal as text the way the pricing reports print numbers.
+
+    No trailing zeros and no leading zero before the point: ``120``,
+    ``1296.24``, ``.5``, ``-.25``.
+    """
     text = col.cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.regexp_replace(trimmed, r"^(-?)0\.", "$1.")
