@@ -6,10 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontaminate import contaminated, find_passages
+from ledgerflow.llm.language_id import language_of
+from ledgerflow.llm.language_model import score_texts
 from ledgerflow.llm.mixing import taken_words
+from ledgerflow.llm.neighbours import nearest
+from ledgerflow.llm.personal_data import KINDS, find_spans
 from ledgerflow.llm.quality import CUT, quality_score
 from ledgerflow.llm.sharding import shard_documents
 from ledgerflow.llm.simhash import near_duplicates
+from ledgerflow.llm.url_filter import judge_urls
+
+#: Host, path prefix and verdict of the listed addresses.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -53,3 +67,39 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document; the shards' sizes are near equal."""
     return shard_documents(table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document by words and by bytes; fold 1 of 5 is held out from learning."""
+    docs, held_out = table(spark, sf_dir, "documents"), fold(5) == 1
+    return score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"), ["doc_id", "held_out"]).select(
+        "row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    return nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document; fold 2 of 4 is held out from learning."""
+    docs, held_out = table(spark, sf_dir, "documents"), fold(4) == 2
+    found = language_of(docs.where(~held_out))("text")
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and spans of the personal data in every document, with the terms that disclose it."""
+    found = find_spans(table(spark, sf_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["place"] < len(KINDS))
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every page may be used, by the listed hosts and paths."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, sf_dir, "pages"), rules, ["page_id"]).select("row.page_id", "host", "path", "rule", "verdict")
