@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, subledger, suggest, tax
+from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, orders, rates, subledger, suggest, tax
 from ledgerflow.sources import Tables
 from ledgerflow.sources.remote import land_sales_snapshot
 from ledgerflow.sources.sinks import output_root, write_snapshot, write_subledger_snapshot
@@ -36,6 +36,10 @@ def gl_account_activity(spark: SparkSession, base: str) -> DataFrame:
     return gl.gl_account_activity(_t(spark, base))
 
 
+def gl_account_activity_default(spark: SparkSession, base: str) -> DataFrame:
+    return gl.gl_account_activity_default(_t(spark, base))
+
+
 def gl_rule_matrix(spark: SparkSession, base: str) -> DataFrame:
     return gl.gl_rule_matrix(_t(spark, base))
 
@@ -298,3 +302,36 @@ def sales_feed_remote_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def gl_account_suggestion(spark: SparkSession, base: str) -> DataFrame:
     return suggest.gl_account_suggestion(_t(spark, base))
+
+
+# Orders and accounts across tables
+def linked_customer_orders(spark: SparkSession, base: str) -> DataFrame:
+    return orders.linked_customer_orders(_t(spark, base))
+
+
+def obligation_revenue_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """The schedule; obligations with unusable dates are written beside it with the reason."""
+    t = _t(spark, base)
+    write_snapshot(orders.quarantined_obligations(t), output_root(spark, "obligation_revenue_schedule", base), "quarantine")
+    return orders.obligation_revenue_schedule(t)
+
+
+def order_revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_revenue_reconciliation(_t(spark, base))
+
+
+def receivables_ageing(spark: SparkSession, base: str) -> DataFrame:
+    return orders.receivables_ageing(_t(spark, base))
+
+
+def sales_outside_market_range(spark: SparkSession, base: str) -> DataFrame:
+    return orders.sales_outside_market_range(_t(spark, base))
+
+
+def allocate_transaction_price(spark: SparkSession, base: str) -> DataFrame:
+    return allocation.allocate_transaction_price(_t(spark, base))
+
+
+def tiered_market_rates(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return rates.tiered_market_rates(t["customer_items"], t["tier_prices"], t["product_schedules"], "20241001-20240331")

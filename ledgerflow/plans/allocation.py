@@ -67,6 +67,31 @@ def allocation_amounts(t: Mapping[str, DataFrame]) -> DataFrame:
                         amount_to_allocate().alias("amount_to_allocate"))
 
 
+def allocate_transaction_price(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Each active bundle's price shared out to its lines in proportion to their remaining fair value.
+
+    Shares are rounded to cents in whole numbers, halves away from zero; what
+    rounding leaves of the price goes to the line with the greatest weight.  A
+    bundle without any fair value keeps each line's own amount.
+    """
+    lines = t["allocation_lines"].filter(
+        live("sxrowdeleted", "bundle_rowdeleted") & (F.col("sxstatus") == F.lit("A")) & (F.col("bundle_status") == F.lit("A")))
+    # Fair value and percentage both have four places.
+    weight = F.greatest(F.coalesce(F.col("sxfmv") * remaining_pct() * 100_000_000, F.lit(0)), F.lit(0)).cast("decimal(28,0)")
+    bundle = Window.partitionBy("sxbundleid")
+    shared = lines.select("sxbundleid", "sxrevitemid", "sxallocamount", amount_to_allocate().alias("own"), weight.alias("weight")) \
+        .withColumn("pool", F.sum(F.col("own") * 100).over(bundle).cast("decimal(18,0)")) \
+        .withColumn("total", F.sum("weight").over(bundle).cast("decimal(28,0)"))
+    cents = F.expr("(cast(abs(pool) * weight as decimal(37,0)) * 2 + total) div (2 * total)") * F.signum("pool").cast("int")
+    shared = shared.withColumn("cents", F.when(F.col("total") > 0, cents))
+    left = F.col("pool") - F.sum("cents").over(bundle)
+    first = F.row_number().over(bundle.orderBy(F.desc("weight"), "sxrevitemid")) == 1
+    allocated = F.when(F.col("total") > 0, (F.col("cents") + F.when(first, left).otherwise(F.lit(0))) / 100).otherwise(F.col("own"))
+    return shared.withColumn("allocated", allocated.cast(MONEY)).select(
+        "sxbundleid", "sxrevitemid", F.col("own").alias("amount_to_allocate"), "allocated",
+        (F.col("allocated") - F.col("sxallocamount")).cast(MONEY).alias("change"))
+
+
 def bundle_allocation_totals(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per bundle: original, fair-value, allocated and to-allocate totals."""
     lines = t["allocation_lines"].filter(live("sxrowdeleted", "bundle_rowdeleted"))

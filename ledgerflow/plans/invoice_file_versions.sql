@@ -13,5 +13,5 @@ f AS (
 )
 SELECT f.file_seq_num, f.versions, CAST(f.max_version AS INTEGER) AS max_version,
   CAST(f.latest_lc_version AS INTEGER) AS latest_lc_version,
-  CAST(date_trunc('month', v.lc_created) AS DATE) AS lc_load_month, v.current_lines AS lines_current
+  CAST(date_trunc('month', v.lc_created) AS DATE) AS lc_load_month, coalesce(v.current_lines, 0) AS lines_current
 FROM f LEFT JOIN v ON v.file_seq_num = f.file_seq_num AND v.version_num = f.latest_lc_version

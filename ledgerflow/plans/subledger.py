@@ -261,7 +261,8 @@ def deferred_revenue_entries(t: Mapping[str, DataFrame], as_of="2025-01-15",
     ``AR-UNEARNED``); ``side='release'`` keeps releases by the revenue schedule
     (``UNEARNED-REVENUE``); ``side=None`` keeps both, which are disjoint.
     Every distinct forecast of the entry's item repeats the entry, as the GL
-    interface expects.  Book, period, account type, product and forecast are
+    interface expects; where its schedule lines disagree on the forecast's
+    dates, it runs from the earliest start to the latest end.  Book, period, account type, product and forecast are
     not filtered for soft deletes.
     """
     day = prior_month_last_day(as_of)
@@ -278,10 +279,8 @@ def deferred_revenue_entries(t: Mapping[str, DataFrame], as_of="2025-01-15",
     items = t["revenue_items"].filter(
         live("sxrowdeleted") & F.col("producttype").isin(*DEFERRED_PRODUCT_TYPES)
         & (F.col("sxsource") == F.lit("KGEN")))
-    forecasts = t["schedule_lines"].select(
-        F.col("sxrevenueitemid").alias("_item"), "sxrevforecastid",
-        F.col("forecast_startdate").alias("_fstart"), F.col("forecast_enddate").alias("_fend"),
-    ).distinct()
+    forecasts = t["schedule_lines"].groupBy(F.col("sxrevenueitemid").alias("_item"), "sxrevforecastid").agg(
+        F.min("forecast_startdate").alias("_fstart"), F.max("forecast_enddate").alias("_fend"))
     e = entries.select(
         "sxrevitemid", "je_date", "je_createdate", "sxacctstr", "book_code", "sxjournalentryid",
         "sxforecastdetid", "acct_type_code", "sxtype", "sxtransactionalamt")

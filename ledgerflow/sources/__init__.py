@@ -1,5 +1,5 @@
 """Table schemas, loaders and sinks."""
 
 from ledgerflow.sources.tables import (
-    ORACLE_SIDE, SUBLEDGER, Tables, load_tables, read_raw, read_table,
+    ORACLE_SIDE, SUBLEDGER, Tables, read_raw, read_table,
 )

@@ -128,6 +128,21 @@ ALLOCATION_LINES = _schema(
     ("sxallocamount", MONEY), ("sxtrxamount", MONEY), ("sxrowdeleted", S),
 )
 
+CUSTOMER_ITEMS = _schema(
+    ("id", L), ("collection_code", S), ("pob_productcode", S), ("pob_dirissuenumber", I),
+    ("pob_udac", S), ("directory_tier", S), ("pob_producttype", S), ("ssp_use_flg", I),
+)
+
+TIER_PRICES = _schema(
+    ("price_id", L), ("udac", S), ("directory_number", S), ("dir_issue", I),
+    ("directory_tier", S), ("list_price", MONEY), ("isdeleted", I),
+)
+
+PRODUCT_SCHEDULES = _schema(
+    ("schedule_id", L), ("directory_code", S), ("directory_issue_num", I),
+    ("directory_tier", S), ("isdeleted", I),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "journal": JOURNAL,
     "gl_rules": GL_RULES,
@@ -141,6 +156,9 @@ SCHEMAS: dict[str, StructType] = {
     "schedule_lines": SCHEDULE_LINES,
     "subledger_entries": SUBLEDGER_ENTRIES,
     "allocation_lines": ALLOCATION_LINES,
+    "customer_items": CUSTOMER_ITEMS,
+    "tier_prices": TIER_PRICES,
+    "product_schedules": PRODUCT_SCHEDULES,
 }
 
 # Status, source, type, flag and soft-delete code columns of the subledger

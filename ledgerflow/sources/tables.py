@@ -4,7 +4,7 @@ Two normalisations happen once, at the boundary, so that every job compares
 values the way the source databases do:
 
 * Oracle-side tables (journal, GL rules and priorities, charge elements, billing
-  accounts, invoice lines, obligations and the sales feeds) store ``''`` where
+  accounts, invoice lines, obligations, the sales feeds and the pricing tables) store ``''`` where
   the source meant NULL; Oracle treats the empty string as NULL, so it becomes
   NULL here.  Other text, blanks included, is kept exactly.
 * Subledger tables (revenue items, schedule lines, ledger entries, allocation
@@ -27,7 +27,8 @@ from pyspark.sql.types import StringType
 from ledgerflow.sources.schemas import SCHEMAS, SUBLEDGER_CODES
 
 ORACLE_SIDE = ("journal", "gl_rules", "gl_priorities", "charge_elements",
-               "billing_accounts", "invoice_lines", "obligations", "sales_txns")
+               "billing_accounts", "invoice_lines", "obligations", "sales_txns",
+               "customer_items", "tier_prices", "product_schedules")
 SUBLEDGER = ("revenue_items", "schedule_lines", "subledger_entries", "allocation_lines")
 
 
@@ -121,7 +122,3 @@ class Tables(Mapping):
 
     def __len__(self) -> int:
         return len(SCHEMAS)
-
-
-def load_tables(spark: SparkSession, base: str) -> Tables:
-    return Tables(spark, base)
