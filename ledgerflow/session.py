@@ -46,14 +46,22 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster's shared location).  Only
-    when it is unset -- a local run or a test -- a fresh local folder is made
-    and recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir``, or else the folder already set on the
+    context.  Only a local run without either gets a fresh temporary folder;
+    on a cluster, where the executors could not reach it, that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not is_local(context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master.split("[")[0] == "local"
