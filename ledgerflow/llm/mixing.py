@@ -133,7 +133,8 @@ def take(docs: DataFrame, mix: Mix, keep: list[str]) -> tuple[DataFrame, DataFra
               .withColumn("block_no", F.explode(F.expr("sequence(at div block, (at + size - 1) div block)")))
               .select("source_no", "block_no", "row_id", F.greatest(F.lit(0), F.expr("block_no * block - at")).alias("start"),
                       F.least("size", F.expr("(block_no + 1) * block - at")).alias("end")))
-    passages = (pieces.join(draw_slots(spark, sources, mix), ["source_no", "block_no"])
+    # The slots unfold from a few drawn counts, so their size can't be told from their source: never broadcast them.
+    passages = (pieces.join(draw_slots(spark, sources, mix).hint("merge"), ["source_no", "block_no"])
                 .select("row_id", "shard", "round", "start", "end"))
     measured = rows.join(table, rows.source.eqNullSafe(table.name)).select("row", "row_id", "size", "source_size", "target")
     return measured, passages
