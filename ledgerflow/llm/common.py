@@ -2,31 +2,15 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.session import checkpoint_root
-
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Running totals are cut into this many pieces a group, so no task sees a whole group.
 PIECES = 1024
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and return the written table.
-
-    Later stages read the files instead of computing the rows again, also
-    after an executor is lost, and see one fixed set of rows.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/{name}-{uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -48,25 +32,3 @@ def with_start(df: DataFrame, group: str, order: list[str], value: Column, name:
     joined = (rows.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
               .join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_part"))))
     return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))
-
-
-def components(pairs: DataFrame) -> DataFrame:
-    """Connected components of the graph whose edges are ``pairs`` (``a``, ``b``).
-
-    Returns ``node`` and ``label``, the smallest node reachable.  Every round
-    takes the smallest label among the neighbours and then the label of that
-    label, so the distance covered doubles; edges and labels stay in Spark.
-    """
-    edges = saved(pairs.select("a", "b").union(pairs.select("b", "a")).distinct(), "edges")
-    labels = saved(edges.groupBy(F.col("a").alias("node"))
-                   .agg(F.min("b").alias("label")).withColumn("label", F.least("node", "label")), "labels")
-    while True:
-        near = (edges.join(labels, edges.b == labels.node).groupBy(F.col("a").alias("node"))
-                .agg(F.min("label").alias("near")))
-        hooked = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("next"))
-        up = labels.select(F.col("node").alias("next"), F.col("label").alias("up"))
-        moved = saved(hooked.join(up, "next").select("node", F.col("label").alias("old"),
-                                                     F.least("next", "up").alias("label")), "labels")
-        labels = moved.select("node", "label")
-        if moved.where("old != label").isEmpty():
-            return labels

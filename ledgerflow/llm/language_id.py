@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.common import saved
+from ledgerflow.operators.graph import saved
 
 #: Languages by family; one that is not listed is a family of its own.
 FAMILIES = {

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import saved
+from ledgerflow.operators.graph import saved
 
 ORDER = 5
 #: Ends a text and pads the context of its first bytes; no UTF-8 text holds this byte.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.common import WORD, saved, with_start, word_count
+from ledgerflow.llm.common import WORD, with_start, word_count
+from ledgerflow.operators.graph import saved
 
 #: Slots that one row of the drawn counts unfolds to at once.
 RUN = 1 << 16

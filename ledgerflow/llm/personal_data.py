@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import saved
+from ledgerflow.operators.graph import saved
 
 #: Form of each kind.  A match can only begin where a run of its first characters does, or right
 #: after the last match (\G), so a long run without a match is read once.

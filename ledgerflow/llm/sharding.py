@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import saved, with_start, word_count
+from ledgerflow.llm.common import with_start, word_count
+from ledgerflow.operators.graph import saved
 
 #: Groups below this fraction of the corpus travel in this many bundles.
 BUNDLES = 4096

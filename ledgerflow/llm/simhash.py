@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import components, saved
+from ledgerflow.operators.graph import components, saved
 
 #: Shingle hashes counted at once, so a very long text needs little memory.
 CHUNK = 1 << 17
