@@ -4,11 +4,13 @@ Ids, codes and amounts are made up for these tests.
 """
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
 from test_cases import LIVE, table, tables
 
+from ledgerflow import jobs
 from ledgerflow.plans import allocation, contracts, gl, invoices, orders, subledger, tax
 from ledgerflow.session import is_local
 from ledgerflow.sources import Tables
@@ -164,3 +166,25 @@ def test_untaxed_charges_and_tax_by_state(spark):
     by_state = {r["cust_state"]: (r["charge_amount"], r["charge_tax_amount"], r["taxed_rows"], r["tax_rate"])
                 for r in tax.tax_by_state_month(t, "2025-01-02").collect()}
     assert by_state == {"TX": (D(100), D(8), 1, 0.08), "OK": (D(60), D(0), 0, 0.0)}
+
+
+def test_market_rates_match_a_plain_recount(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    items, prices, schedules = (t[n].collect() for n in ("customer_items", "tier_prices", "product_schedules"))
+    wanted = {(r.pob_productcode, r.pob_dirissuenumber, r.pob_udac) for r in items
+              if r.collection_code == "20241001-20240331" and r.ssp_use_flg == 0 and r.pob_producttype not in ("O", "V", None)}
+    seen = {}
+    for p in prices:
+        if p.isdeleted == 0 and p.directory_number and p.list_price is not None and (p.directory_number, p.dir_issue, p.udac) in wanted:
+            for s in schedules:
+                if s.isdeleted == 0 and (s.directory_code, s.directory_issue_num) == (p.directory_number, p.dir_issue):
+                    seen.setdefault((p.udac, s.directory_tier), set()).add(p.list_price * 12)
+    defaults = [p for p in prices if p.isdeleted == 0 and not p.directory_number]
+
+    def number(text):
+        return None if text is None else [D(x) for x in text.split(" to ")]
+
+    got = jobs.tiered_market_rates(spark, f"{data_root}/sf0.001").collect()
+    want = [(u, tier, sorted({min(v), max(v)})) for (u, tier), v in seen.items()]
+    want += [(p.udac, p.directory_tier, None if p.list_price is None else [p.list_price]) for p in defaults]
+    assert seen and Counter((u, tier, tuple(v or ())) for u, tier, v in want) == Counter((r.pob_udac, r.directory_tier, tuple(number(r.rate) or ())) for r in got)
