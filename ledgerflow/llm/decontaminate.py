@@ -95,12 +95,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, keep:
     item without words matches nothing; one without an id still hits words
     but is not listed; repeated items count once.
 
-    Benchmarks are small beside the corpus.  One of up to ``MAX_BYTES`` goes
-    into one automaton that every task reads; a larger one is cut into such
-    parts, and the documents are scanned once for each.
+    The driver reads the benchmark to build the automaton.  One of up to
+    ``MAX_BYTES`` goes into one automaton that every task reads; a larger one
+    is cut into such parts, and the documents are scanned once for each.
     """
     spark = docs.sparkSession
-    # Reading the items in order of size-bounded parts keeps each automaton small.
     items = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").distinct().toLocalIterator()]
     parts = list(batches_of(sorted(items, key=lambda r: (r[1] or "", r[0] or 0)), MAX_BYTES))
     found = docs.select(F.struct("*").alias("doc"), F.array().cast("array<int>").alias("hit"),
