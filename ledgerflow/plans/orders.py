@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import day_after, ntz, signed_amount
 from ledgerflow.operators.graph import components
 from ledgerflow.plans.subledger import live, live_entries
+from ledgerflow.sources.tables import rows_where
 
 MONEY = "decimal(19,4)"
 MONEY_TOTAL = "decimal(29,4)"
@@ -134,8 +135,8 @@ def receivables_ageing(t: Mapping[str, DataFrame], as_of: str = "2025-06-30") ->
     Lines are summed to the account's days before the running total, so the
     largest account brings its days to a task, not its lines.
     """
-    lines = t["journal"].filter(
-        (F.col("logical_acnt") == F.lit("AR-OPEN")) & (F.col("ctcr_batch_prog_dt") < ntz(day_after(as_of)))).select(
+    lines = rows_where(
+        t, "journal", (F.col("logical_acnt") == F.lit("AR-OPEN")) & (F.col("ctcr_batch_prog_dt") < ntz(day_after(as_of)))).select(
         "journal_id", "account_id", F.to_date("ctcr_batch_prog_dt").alias("day"),
         signed_amount("activity_amt", "cr_dr_ind").alias("amount")).distinct()
     zero = F.lit(0).cast(MONEY_TOTAL)

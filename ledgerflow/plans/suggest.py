@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.common import bounded_broadcast
+from ledgerflow.operators.common import bounded_broadcast, checkpointed
 from ledgerflow.operators.rules import MAX_BROADCAST_RULES, RULE_COLUMNS, rule_matches, weighted_rules
 from ledgerflow.plans.gl import DEFAULT_AS_OF, assigned_lines, journal_lines
 
@@ -30,10 +30,10 @@ LEVELS: tuple[tuple[str, ...], ...] = (
 )
 
 
-def account_frequencies(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
+def account_frequencies(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per attribute set: the most frequent account, its count and its share of the set's lines."""
-    counts = assigned.groupBy(*keys, "account").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy(*keys).agg(
+    by_account = counts.groupBy(*keys, "account").agg(F.sum("n").alias("n"))
+    best = by_account.groupBy(*keys).agg(
         F.max(F.struct("n", F.col("account"))).alias("_top"), F.sum("n").alias("_total"))
     return best.select(*keys, F.col("_top.account").alias("account"), F.col("_top.n").alias("support"),
                        (F.col("_top.n") / F.col("_total")).alias("confidence"))
@@ -41,9 +41,11 @@ def account_frequencies(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def suggest_accounts(training: DataFrame, lines: DataFrame, levels=LEVELS) -> DataFrame:
     """``lines`` with ``suggested_account``, ``support``, ``confidence`` and the ``level`` used (0 = most specific)."""
+    # The training lines are counted once, at the most specific level; the others add those counts up.
+    counts = checkpointed(training.groupBy(*levels[0], "account").agg(F.count(F.lit(1)).alias("n")))
     out = lines
     for i, keys in enumerate(levels):
-        freq = account_frequencies(training, keys)
+        freq = account_frequencies(counts, keys)
         renamed = freq.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys],
                               F.col("account").alias(f"_a{i}"), F.col("support").alias(f"_s{i}"),
                               F.col("confidence").alias(f"_c{i}"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import fiscal_lookback_start, in_batch_range, month_start, signed_amount, substr_from
+from ledgerflow.sources.tables import rows_where
 
 MONEY_TOTAL = "decimal(29,4)"
 DEFAULT_AS_OF = "2025-01-02"
@@ -30,13 +31,13 @@ CHARGE_COLUMNS = ("ctcr_batch_prog_dt", "posting_date", "acnt_type", "charging_t
                   "product_issue_num", "cr_dr_type")
 
 
-def _lines_with_elements(journal: DataFrame, elements: DataFrame, as_of) -> DataFrame:
-    """Journal lines in the look-back window joined to the element they bill."""
-    j = in_batch_range(journal, fiscal_lookback_start(as_of)).select(
+def _lines_with_elements(t: Mapping[str, DataFrame], condition: Column, as_of) -> DataFrame:
+    """Journal lines of the look-back window that meet ``condition``, joined to the element they bill."""
+    j = in_batch_range(rows_where(t, "journal", condition), fiscal_lookback_start(as_of)).select(
         "ctcr_batch_prog_dt", "posting_date", "account_id", "ar_entity_id", "activity_type",
         "logical_acnt", "acnt_type", "charging_type", "reason_code",
         signed_amount("activity_amt", "cr_dr_ind").alias("je_amt"))
-    e = elements.select(
+    e = t["charge_elements"].select(
         F.col("account_id").alias("_e_account"), F.col("cr_dr_element_id").alias("_e_id"),
         "taxable_element_id", "mbs_kgen_record_id", "product_code", "product_issue_num",
         "cr_dr_type", "cr_dr_amt")
@@ -51,8 +52,8 @@ def _record_key(fallback: str) -> Column:
 
 def charge_groups(t: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unbilled charge lines (CHGR, CHGW) summed per charge group."""
-    lines = _lines_with_elements(t["journal"], t["charge_elements"], as_of).filter(
-        (F.col("logical_acnt") == F.lit("UNBILLED")) & F.col("activity_type").isin("CHGR", "CHGW"))
+    lines = _lines_with_elements(
+        t, (F.col("logical_acnt") == F.lit("UNBILLED")) & F.col("activity_type").isin("CHGR", "CHGW"), as_of)
     adjusted = (F.col("charging_type") == F.lit("ACC")) & F.col("reason_code").isin("SCRV", "SCSA")
     keyed = lines.select(
         "ctcr_batch_prog_dt", "posting_date", "acnt_type", "charging_type",
@@ -73,8 +74,7 @@ def tax_by_sync_key(t: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFram
     posting date, account, charging type, record, product, issue, sync key)
     that a charge group matches, since the match uses only these three keys.
     """
-    lines = _lines_with_elements(t["journal"], t["charge_elements"], as_of).filter(
-        F.col("logical_acnt") == F.lit("TAX-LIAB"))
+    lines = _lines_with_elements(t, F.col("logical_acnt") == F.lit("TAX-LIAB"), as_of)
     sync = F.when(F.col("reason_code") == F.lit("SCTX"),
                   F.concat(F.col("account_id").cast("string"), F.lit("SCTX"))) \
         .otherwise(_record_key("taxable_element_id"))

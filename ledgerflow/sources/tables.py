@@ -78,6 +78,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return normalise(read_raw(spark, base, name), name)
 
 
+def rows_where(t: Mapping[str, DataFrame], name: str, condition: Column) -> DataFrame:
+    """The normalised rows of a table for which ``condition`` holds on the stored values.
+
+    For conditions that blank text fails before and after it becomes NULL,
+    such as equality with a code.  On the stored column they reach the
+    Parquet scan, which the normalising projection would keep them from.
+    """
+    stored = t.raw(name) if hasattr(t, "raw") else t[name]
+    return normalise(stored.filter(condition), name)
+
+
 class Tables(Mapping):
     """Lazy name -> DataFrame mapping over one folder of tables.
 
