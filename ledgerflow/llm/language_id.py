@@ -90,12 +90,16 @@ def language_of(docs: DataFrame, sample: int = 300):
     letters is ``und`` with score 0, and so is every text if there is nothing
     to learn from.
     """
-    order = Window.partitionBy("lang").orderBy("pick")
-    picked = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", F.xxhash64("doc_id", "text").alias("pick")).distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).drop("place"))
-    texts = docs.select("lang", "text", F.xxhash64("doc_id", "text").alias("pick")).join(picked, ["lang", "pick"]).drop("pick")
-    rows = saved(texts.distinct().select("lang", features("text").alias("x")), "language-sample").select("lang", array_to_vector("x").alias("x"))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("pick"))
+    # A hash below twice the sample's share of a language leaves few of its documents to rank, however many it has.
+    share = known.groupBy("lang").agg((F.lit(2 * sample) / F.count("*")).alias("share"))
+    few = F.pmod("pick", F.lit(1_000_000)) <= F.col("share") * 1_000_000
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
+    picked = (known.select("lang", "pick").join(F.broadcast(share), "lang").where(few).select("lang", "pick").distinct()
+              .withColumn("place", place).where(F.col("place") <= sample).drop("place"))
+    texts = known.join(F.broadcast(picked), ["lang", "pick"]).dropDuplicates(["lang", "pick"])
+    rows = saved(texts.select("lang", features("text").alias("x")), "language-sample").select("lang", array_to_vector("x").alias("x"))
     langs = sorted(r.lang for r in rows.select("lang").distinct().collect())
     families = {lang: FAMILY.get(lang, lang) for lang in langs}
     names = sorted(set(families.values()))

@@ -11,6 +11,8 @@ from ledgerflow.operators.graph import saved
 
 #: Groups below this fraction of the corpus travel in this many bundles.
 BUNDLES = 4096
+#: What bytes, words and rows count for in the dot product: loading a shard takes time by its bytes.
+WEIGHTS = np.array([4, 1, 1])
 #: A group larger than a shard is cut into this many parts.
 PARTS = 64
 
@@ -18,14 +20,15 @@ PARTS = 64
 def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each item: largest first, to the highest dot product with the capacity left.
 
-    ``sizes`` has a row per item and a column per dimension.  Each dimension
-    is scaled by its total, so a shard's capacity is 1/shards in each.
+    ``sizes`` has a row per item and a column each for bytes, words and rows,
+    weighed by ``WEIGHTS``.  Each is scaled by its total, so a shard's capacity
+    is 1/shards in each.
     """
     scaled = sizes / np.maximum(sizes.sum(0), 1)
     left = np.full((shards, sizes.shape[1]), 1 / shards)
     out = np.zeros(len(sizes), int)
     for i in np.argsort(-scaled.max(1), kind="stable"):
-        out[i] = np.argmax(left @ scaled[i])
+        out[i] = np.argmax(left @ (scaled[i] * WEIGHTS))
         left[out[i]] -= scaled[i]
     return out
 
