@@ -216,12 +216,12 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
     below = train_tokens + 0.5 * (kinds + 1)
     often = words.where(F.col("total") >= total / COMMON).select("key", "n").toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast(
-        (Trie.build(learn_trie(counts.where("not is_word"))), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+        (vars(Trie.build(learn_trie(counts.where("not is_word")))), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie, keys, counted = shared.value
-        predict = Predictor(trie)
+        nodes, keys, counted = shared.value
+        predict = Predictor(Trie(**nodes))
         end = np.log10((n_learn + 0.5) / below)
         for batch in batches:
             rows, scores = [], []
