@@ -1,19 +1,19 @@
 """Column expressions and parameter arithmetic shared by the jobs."""
 
-from ledgerflow.functions.amounts import signed_amount, side_amount, money_sum
+from ledgerflow.functions.amounts import signed_amount, side_amount
 from ledgerflow.functions.periods import (
     day_after, fiscal_lookback_start, month_bounds, month_end_cutoff,
-    month_start, parse_day, this_month_cutoff, yyyymm, yyyymmdd, ym_text, ymd_text, prior_month_last_day,
+    month_start, parse_day, this_month_cutoff, ym_text, ymd_text, prior_month_last_day,
     parse_month, in_batch_range, ntz,
 )
 from ledgerflow.functions.text import (
-    first_chars, join_text, or_empty, strip_last_chars, substr_from,
+    first_chars, or_empty, strip_last_chars, substr_from,
 )
 
 __all__ = [
-    "signed_amount", "side_amount", "money_sum", "day_after", "fiscal_lookback_start",
+    "signed_amount", "side_amount", "day_after", "fiscal_lookback_start",
     "month_bounds", "month_end_cutoff", "month_start", "parse_day",
-    "this_month_cutoff", "yyyymm", "yyyymmdd", "ym_text", "ymd_text",
-    "prior_month_last_day", "parse_month", "in_batch_range", "ntz", "first_chars", "join_text",
+    "this_month_cutoff", "ym_text", "ymd_text",
+    "prior_month_last_day", "parse_month", "in_batch_range", "ntz", "first_chars",
     "or_empty", "strip_last_chars", "substr_from",
 ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 
 def signed_amount(amount: Column | str, side: Column | str, debit: str = "DR") -> Column:
@@ -29,9 +28,3 @@ def side_amount(amount: Column | str, side: Column | str,
     side = F.col(side) if isinstance(side, str) else side
     return (F.when(side == F.lit(debit), amount)
             .when(side == F.lit(credit), -amount))
-
-
-def money_sum(col: Column | str, precision: int = 29, scale: int = 4) -> Column:
-    """Exact decimal sum cast to the report's ``decimal(29,4)``."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.sum(col).cast(DecimalType(precision, scale))

@@ -105,16 +105,6 @@ def month_start(col: Column | str) -> Column:
     return F.trunc(col.cast("date"), "month")
 
 
-def yyyymmdd(col: Column | str) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.date_format(col, "yyyyMMdd")
-
-
-def yyyymm(col: Column | str) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.date_format(col, "yyyyMM")
-
-
 def ymd_text(col: Column | str) -> Column:
     """``yyyymmdd`` text built from year, month and day parts.
 
