@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import month_start
 from ledgerflow.sources.schemas import SCHEMAS
+from ledgerflow.sources.sinks import write_snapshot
 from ledgerflow.sources.tables import blank_as_null, read_raw
 
 REQUIRED = ("journal_id", "account_id", "ctcr_batch_prog_dt", "logical_acnt", "activity_amt")
@@ -45,12 +46,12 @@ def ingest_journal(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_billing_journal(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Load ``<base>/journal.parquet`` into ``<out>/journal`` (by batch month) and ``<out>/quarantine``.
+    """Load ``<base>/journal.parquet`` as new snapshots of ``<out>/journal`` (by batch month) and ``<out>/quarantine``.
 
-    Both outputs are replaced as a whole, so reloading the same files gives
-    the same tables.  Returns the written journal, read back.
+    Reloading the same files writes the same tables as another version.
+    Returns the written journal, read back.
     """
     journal, quarantine = ingest_journal(read_raw(spark, base, "journal"))
-    journal.write.mode("overwrite").partitionBy("batch_month").parquet(f"{out}/journal")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/journal").select(*JOURNAL_COLUMNS, "batch_month")
+    path = write_snapshot(journal, out, "journal", partition_by=["batch_month"])
+    write_snapshot(quarantine, out, "quarantine")
+    return spark.read.parquet(path).select(*JOURNAL_COLUMNS, "batch_month")

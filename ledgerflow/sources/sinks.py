@@ -37,13 +37,16 @@ def write_snapshot(df: DataFrame, root: str, name: str, partition_by: list[str]
                    version: str | None = None) -> str:
     """Write ``df`` to ``<root>/<name>/v=<version>`` and return that path.
 
-    Each call makes a new version folder (a fresh id unless ``version`` is
-    given, in which case rewriting the same version is idempotent), so a job
-    that reads one version and writes the next never overwrites its input.
+    Each call makes a new version folder (with a fresh id unless ``version`` is
+    given), so a job that reads one version and writes the next never
+    overwrites its input.  A version that exists already is an error.
     """
     version = version or uuid.uuid4().hex
     path = f"{root.rstrip('/')}/{name}/v={version}"
-    writer = df.write.mode("overwrite")
+    if partition_by:
+        # Each partition's rows meet in a few tasks of even size first, so it gets a few files, not one from every task.
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
