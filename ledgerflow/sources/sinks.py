@@ -22,6 +22,10 @@ from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.tables import SUBLEDGER, normalise, table_path
 
 
+#: Raised whenever jobs write something in another form, so that no stream resumes from files it can't read.
+LAYOUT = "2"
+
+
 def output_root(spark: SparkSession, job: str, *inputs: str) -> str:
     """``<spark.checkpoint.dir>/<job>/<key>``: a stable folder per job and inputs.
 
@@ -29,7 +33,7 @@ def output_root(spark: SparkSession, job: str, *inputs: str) -> str:
     inputs finds its own checkpoints and outputs again (a stream resumes where
     it stopped), while a run on other inputs gets a folder of its own.
     """
-    key = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\0".join([LAYOUT, *inputs]).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/{job}/{key}"
 
 
