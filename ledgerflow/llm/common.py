@@ -16,12 +16,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_start(df: DataFrame, group: str, order: list[str], value: Column, name: str) -> DataFrame:
+def with_start(df: DataFrame, group: str, order: list[str], value: Column, name: str, few: bool = False) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one in its group.
 
     Rows are ordered by a hash of ``order``, then by ``order`` itself, so a
     group that holds a third of all rows is still summed in ``PIECES`` parts:
-    each part's total first, then the rows within a part.
+    each part's total first, then the rows within a part.  With ``few`` groups
+    the totals are broadcast, so wide rows are dealt out only once.
     """
     rows = df.withColumn("_piece", F.pmod(F.xxhash64(*order), F.lit(PIECES))).withColumn("_value", value)
     ahead = Window.partitionBy(group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -30,5 +31,5 @@ def with_start(df: DataFrame, group: str, order: list[str], value: Column, name:
                      F.coalesce(F.sum("_total").over(ahead), F.lit(0)).alias("_before")))
     within = Window.partitionBy(group, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     joined = (rows.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
-              .join(parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_part"))))
+              .join(F.broadcast(parts) if few else parts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_piece") == F.col("_part"))))
     return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))

@@ -65,7 +65,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document; the shards' sizes are near equal."""
-    return shard_documents(table(spark, sf_dir, "documents")).select(
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                    F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_documents(docs).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -36,8 +36,8 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Assign every document to one of ``shards`` shards, balancing bytes, words and rows.
 
-    Returns one row per input row: ``doc_id``, ``size`` (UTF-8 bytes plus 1),
-    ``text_crc32``, ``shard`` and ``slot`` (0, 1, ... within the shard).
+    Returns every input row with all its columns, ``shard`` and ``slot`` (0, 1,
+    ... within the shard).
     Documents with equal text form a group and stay together, unless the
     group is larger than a shard; then its rows are spread by a hash of their
     id.  NULL text counts as empty.
@@ -47,36 +47,34 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     are bundled by hash first, so packing sees a bounded number of items
     however large the corpus is.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = saved(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), word_count(text).alias("words"),
-                             F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "sizes")
-    return place(rows, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
-
-
-def place(rows: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` and ``slot`` to rows of doc_id, size, words, text_crc32 and text_hash."""
-    spark = rows.sparkSession
+    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
+    keyed = docs.withColumns({"_hash": F.xxhash64(text), "_crc": F.crc32(text.cast("binary"))})
+    rows = saved(keyed.select("doc_id", "_hash", "_crc", (F.octet_length(text) + 1).cast("long").alias("size"),
+                              word_count(text).alias("words")), "sizes")
     dims = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("n")]
     total = rows.agg(*dims).first()
-    wide = rows.groupBy("text_hash", "text_crc32").agg(*dims).where(
+    wide = rows.groupBy("_hash", "_crc").agg(*dims).where(
         (F.col("size") * shards > (total["size"] or 0)) | (F.col("n") * shards > total["n"]))
-    wide = wide.select("text_hash", "text_crc32", F.lit(True).alias("split"))  # fewer than 2 x shards rows
-    part = F.when(F.col("split"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0)
-    keys = ["text_hash", "text_crc32", "part"]
-    parted = rows.join(F.broadcast(wide), keys[:2], "left").withColumn("part", part)
-    groups = saved(parted.groupBy(*keys).agg(*dims), "groups")
+    wide = saved(wide.select("_hash", "_crc", F.lit(True).alias("_split")), "wide")  # fewer than 2 x shards rows
+    part = F.when(F.col("_split"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0)
+    keys = ["_hash", "_crc", "_part"]
+
+    def parted(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(wide), keys[:2], "left").withColumn("_part", part)
+
+    groups = saved(parted(rows).groupBy(*keys).agg(*dims), "groups")
     large = F.greatest(*(F.col(c) / F.lit(max(total[c] or 0, 1)) for c in ("size", "words", "n"))) >= 1 / BUNDLES
-    bundle = F.pmod("text_hash", F.lit(BUNDLES))
+    bundle = F.pmod("_hash", F.lit(BUNDLES))
     alone = groups.where(large).select(*keys, "size", "words", "n").toPandas()
     bundles = groups.where(~large).groupBy(bundle.alias("bundle")).agg(*dims).toPandas()
     alone, bundles = alone.sort_values(keys), bundles.sort_values("bundle")
     sizes = np.concatenate([t[["size", "words", "n"]].to_numpy(float).reshape(-1, 3) for t in (alone, bundles)])
     shard = pack(sizes, shards)
     own = spark.createDataFrame([(*map(int, k), int(s)) for k, s in zip(alone[keys].to_numpy(), shard)],
-                                "text_hash long, text_crc32 long, part long, own int")
+                                "_hash long, _crc long, _part long, _own int")
     shared = spark.createDataFrame([(int(b), int(s)) for b, s in zip(bundles["bundle"], shard[len(alone):])],
-                                   "bundle long, shared int")
-    placed = (parted.join(F.broadcast(own), keys, "left").withColumn("bundle", bundle)
-              .join(F.broadcast(shared), "bundle", "left")
-              .select(*rows.columns, F.coalesce("own", "shared").alias("shard")))
-    return with_start(placed, "shard", ["doc_id", "text_hash", "text_crc32"], F.lit(1).cast("long"), "slot")
+                                   "_bundle long, _shared int")
+    placed = (parted(keyed).join(F.broadcast(own), keys, "left").withColumn("_bundle", bundle)
+              .join(F.broadcast(shared), "_bundle", "left")
+              .select(*docs.columns, "_hash", "_crc", F.coalesce("_own", "_shared").alias("shard")))
+    return with_start(placed, "shard", ["doc_id", "_hash", "_crc"], F.lit(1).cast("long"), "slot", few=True).drop("_hash", "_crc")
