@@ -4,6 +4,9 @@ The trie counts which byte follows which context of up to five bytes in the
 documents to learn from.  A byte is predicted from its longest known context;
 if it never followed that, the model escapes to the next shorter one, where
 the bytes just ruled out are excluded.
+
+The trie holds every context that was met, however seldom.  It is never in one
+place: contexts that end alike are kept together, in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from ledgerflow.operators.graph import saved
 ORDER = 5
 #: Ends a text and pads the context of its first bytes; no UTF-8 text holds this byte.
 END = b"\xff"
-#: Trie nodes seen less often than once in this many bytes are left to the escape, so each order has at most so many.
-NODES = 1 << 19
+#: Contexts of up to this many bytes are known to every task: their number depends on the alphabet, not on the corpus.
+SHORT = 2
+#: Grams at least as common as one in this many -- so at most so many -- have their probability in a table that every task reads.
+GRAMS = 1 << 21
 #: Words at least as common as one in this many -- so at most so many -- are counted in a table that every task reads.
 COMMON = 1 << 20
 #: Bytes of text, and slots of the memory for predictions, that a task works on at once.
@@ -80,24 +85,36 @@ def gathered(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts: words (``is_word``) by hash in all texts and in those to learn from, and grams in the latter."""
+    """Partial counts of words (``is_word``, by hash) and grams: ``total`` in all texts, ``n`` in those to learn from."""
     for batch in batches:
         for first, texts in pieces(batch["text"]):
-            learn = [t for t, use in zip(texts, batch["learn"].iloc[first:first + len(texts)]) if use]
-            total, known = Counter(chain.from_iterable(texts)), Counter(chain.from_iterable(learn))
-            yield pd.DataFrame({"is_word": True, "key": hashes(total), "n": [known[w] for w in total], "total": list(total.values())})
-            for keys, _ in gathered(learn):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"is_word": False, "key": keys.view(np.int64), "n": n, "total": n})
+            uses = batch["learn"].iloc[first:first + len(texts)]
+            for use in (True, False):
+                part = [t for t, u in zip(texts, uses) if u == use]
+                words = Counter(chain.from_iterable(part))
+                counted = [(True, hashes(words), np.fromiter(words.values(), np.int64, len(words)))]
+                for keys, _ in gathered(part):
+                    keys, n = np.unique(keys, return_counts=True)
+                    counted.append((False, keys.view(np.int64), n))
+                for is_word, keys, n in counted:
+                    yield pd.DataFrame({"is_word": is_word, "key": keys, "n": n * use, "total": n})
+
+
+def nodes(gram: np.ndarray, n: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the sorted ends of that length of the grams with their counts."""
+    out = []
+    for order in orders:
+        keys, at = np.unique(gram & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        out.append((keys, np.bincount(at, n, len(keys))))
+    return out
 
 
 @dataclass
 class Trie:
     """Per order: sorted ``grams`` (context and byte) with ``counts``; sorted ``contexts`` with what follows them.
 
-    ``seen`` occurrences of ``kinds`` different bytes followed a context;
-    ``kept`` of them, of ``symbols`` kinds, are in the trie, and ``shared``
-    is how often those kinds followed the next shorter context.
+    ``seen`` occurrences of ``kinds`` different bytes followed a context, and
+    ``shared`` is how often those kinds followed the next shorter context.
     """
 
     grams: list[np.ndarray]
@@ -105,26 +122,20 @@ class Trie:
     contexts: list[np.ndarray]
     seen: list[np.ndarray]
     kinds: list[np.ndarray]
-    kept: list[np.ndarray]
-    symbols: list[np.ndarray]
     shared: list[np.ndarray]
 
     @classmethod
-    def build(cls, nodes: pd.DataFrame) -> Trie:
-        """From columns order, gram, n, seen and kinds."""
-        trie = cls(*([] for _ in range(8)))
-        for order in range(ORDER + 1):
-            part = nodes[nodes["order"] == order].sort_values("gram")
-            gram, n = part["gram"].to_numpy(np.int64), part["n"].to_numpy(np.int64)
-            contexts, first, child = np.unique(gram >> 8, return_index=True, return_inverse=True)
+    def build(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
+        """From the ``nodes`` of every order."""
+        trie = cls(*([] for _ in range(6)))
+        for order, (gram, n) in enumerate(levels):
+            contexts, child = np.unique(gram >> 8, return_inverse=True)
             shorter = trie.find(order - 1, gram & ((1 << 8 * order) - 1))[1] if order else n
             trie.grams.append(gram)
             trie.counts.append(n)
             trie.contexts.append(contexts)
-            trie.seen.append(part["seen"].to_numpy(np.int64)[first])
-            trie.kinds.append(part["kinds"].to_numpy(np.int64)[first])
-            trie.kept.append(np.bincount(child, n, len(contexts)))
-            trie.symbols.append(np.bincount(child, minlength=len(contexts)))
+            trie.seen.append(np.bincount(child, n, len(contexts)))
+            trie.kinds.append(np.bincount(child, minlength=len(contexts)))
             trie.shared.append(np.bincount(child, shorter, len(contexts)))
         return trie
 
@@ -151,21 +162,22 @@ class Trie:
             found, n = self.find(order, own)
             kinds = self.kinds[order][at] - symbols
             whole = self.seen[order][at] - shared + kinds
-            part = np.where(found, n, self.seen[order][at] - self.kept[order][at] + kinds)
+            part = np.where(found, n, kinds)
             use = here & (whole > 0)
             out[use] += np.log10(part[use] / whole[use])
             done |= here & found
             shared = np.where(here, self.shared[order][at], shared)
-            symbols = np.where(here, self.symbols[order][at], symbols)
+            symbols = np.where(here, self.kinds[order][at], symbols)
         out[~done] -= np.log10(256 - symbols[~done])
         return out
 
 
 class Predictor:
-    """Remembers what the trie says of the grams met so far, one for each slot."""
+    """Looks up the common grams, and remembers those met so far, one for each slot.  Others are NaN."""
 
-    def __init__(self, trie: Trie):
-        self.trie, self.known, self.value = trie, np.full(SLOTS, -1), np.zeros(SLOTS)
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        self.grams, self.values = grams, values
+        self.known, self.value = np.full(SLOTS, -1), np.full(SLOTS, np.nan)
 
     def __call__(self, gram: np.ndarray) -> np.ndarray:
         slot = ((gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 21)).view(np.int64)
@@ -173,23 +185,52 @@ class Predictor:
         out = self.value[slot]
         missed = np.flatnonzero(self.known[slot] != gram)
         if len(missed):
-            new, back = np.unique(gram[missed], return_inverse=True)
-            out[missed] = self.trie.log10(new)[back]
-            self.known[slot[missed]] = gram[missed]
+            new = gram[missed]
+            at = np.minimum(np.searchsorted(self.grams, new), max(len(self.grams) - 1, 0))
+            out[missed] = np.where(self.grams[at] == new, self.values[at], np.nan) if len(self.grams) else np.nan
+            self.known[slot[missed]] = new
             self.value[slot[missed]] = out[missed]
         return out
 
 
-def learn_trie(counts: DataFrame) -> pd.DataFrame:
-    """Nodes of every order from the counts of the longest grams."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    every = counts.select("n", F.posexplode(F.array(*(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1))))
-                          .alias("order", "gram"))
-    nodes = every.groupBy("order", "gram").agg(F.sum("n").alias("n"))
-    context = [F.col("order"), F.shiftright("gram", 8).alias("context")]
-    after = nodes.groupBy(*context).agg(F.sum("n").alias("seen"), F.count("*").alias("kinds"))
-    kept = nodes.where(F.col("n") >= total / NODES).withColumn("context", context[1])
-    return kept.join(after, ["order", "context"]).select("order", "gram", "n", "seen", "kinds").toPandas()
+def gram_values(counts: DataFrame) -> DataFrame:
+    """``key``, ``total`` and ``value`` (log10 of the probability) of every gram in ``counts`` (``key``, ``n``, ``total``).
+
+    Contexts that share their last bytes meet in one task, which builds the
+    trie above them from all that was learnt, some ``CHUNK`` grams at a time.
+    """
+    end = F.col("key").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    short = counts.where("n > 0").groupBy(end.alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    shared = counts.sparkSession.sparkContext.broadcast(
+        nodes(short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.int64), range(SHORT + 1)))
+
+    def above(keys: pd.Series) -> pd.Series:
+        return keys.to_numpy() >> 8 & ((1 << 8 * (SHORT + 1)) - 1)
+
+    def valued(rows: pd.DataFrame) -> pd.DataFrame:
+        learnt = rows[rows["n"] > 0]
+        longer = nodes(learnt["key"].to_numpy(), learnt["n"].to_numpy(), range(SHORT + 1, ORDER + 1))
+        return pd.DataFrame({"key": rows["key"], "total": rows["total"],
+                             "value": Trie.build(shared.value + longer).log10(rows["key"].to_numpy())})
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= CHUNK:
+                rows = pd.concat(held)
+                group = above(rows["key"])
+                whole = group != group[-1]
+                if whole.any():
+                    yield valued(rows[whole])
+                held, size = [rows[~whole]], 0
+        if held:
+            yield valued(pd.concat(held))
+
+    group = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    return (counts.select("key", "n", "total").repartition(group).sortWithinPartitions(group)
+            .mapInPandas(parts, "key long, total long, value double"))
 
 
 def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
@@ -203,8 +244,9 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
     text's bytes and its end by the trie).  NULL counts as empty.  Without
     documents to learn from every byte is as likely as any other.
 
-    Words are counted over all documents.  The common ones are looked up in
-    memory; every other word of a document is joined with its count.
+    Words and bytes are counted over all documents.  The common ones are
+    looked up in memory; every other word of a document, and every other byte
+    with its context, is joined with its probability.
     """
     spark = docs.sparkSession
     counts = saved(docs.select("text", F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -215,16 +257,19 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
     train_tokens, kinds = n + n_learn, distinct + (n_learn > 0)
     below = train_tokens + 0.5 * (kinds + 1)
     often = words.where(F.col("total") >= total / COMMON).select("key", "n").toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast(
-        (vars(Trie.build(learn_trie(counts.where("not is_word")))), often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+    grams = saved(gram_values(counts.where("not is_word")), "grams")
+    size = grams.agg(F.sum("total")).first()[0] or 0
+    usual = grams.where(F.col("total") >= size / GRAMS).select("key", "value").toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((usual["key"].to_numpy(np.int64), usual["value"].to_numpy(float),
+                                           often["key"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<long>, rare_grams array<long>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        nodes, keys, counted = shared.value
-        predict = Predictor(Trie(**nodes))
+        *common_grams, keys, counted = shared.value
+        predict = Predictor(*common_grams)
         end = np.log10((n_learn + 0.5) / below)
         for batch in batches:
-            rows, scores = [], []
+            rows, scores, seldom = [], [], []
             for _, texts in pieces(batch):
                 distinct = {w: i for i, w in enumerate(set(chain.from_iterable(texts)))}
                 hashed = hashes(distinct)
@@ -235,20 +280,34 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
                 for text in texts:
                     ids = np.fromiter(map(distinct.__getitem__, text), np.int64, len(text))
                     rows.append((len(text) + 1, int((n[ids] > 0).sum()) + (n_learn > 0), value[ids].sum() + end, hashed[ids[~common[ids]]]))
-                sums = np.zeros(len(texts))
+                sums, others = np.zeros(len(texts)), [[] for _ in texts]
                 for gram, text in gathered(texts):
-                    sums += np.bincount(text, predict(gram), len(texts))
+                    value = predict(gram)
+                    rare = np.isnan(value)
+                    sums += np.bincount(text, np.where(rare, 0, value), len(texts))
+                    gram, text = gram[rare].view(np.int64), text[rare]
+                    first = np.flatnonzero(np.diff(text, prepend=-1))
+                    for i, part in zip(text[first], np.split(gram, first[1:])):
+                        others[i].append(part)
                 scores.append(sums)
+                seldom += [np.concatenate(o) if o else np.zeros(0, np.int64) for o in others]
             out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "rare"])
             out.insert(3, "score", np.concatenate(scores) if scores else [])
+            out["rare_grams"] = seldom
             yield out
 
     rows = saved(docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"),
                              scored("text").alias("found")).select("row", "row_id", "found.*"), "scores")
-    seldom = words.where(F.col("total") < total / COMMON).select("key", F.col("n").alias("c"))
-    rest = (rows.select("row_id", F.explode("rare").alias("key")).join(seldom, "key").groupBy("row_id")
-            .agg(F.sum(F.log10((F.col("c") + 0.5) / below)).alias("more"), F.count_if(F.col("c") > 0).alias("more_known")))
+    probability = F.log10((F.col("n") + 0.5) / below)
+    seldom = (words.where(F.col("total") < total / COMMON).select("is_word", "key", probability.alias("value"), (F.col("n") > 0).alias("met"))
+              .union(grams.where(F.col("total") < size / GRAMS).select(F.lit(False), "key", "value", F.lit(False))))
+    rare = (rows.select("row_id", F.lit(True).alias("is_word"), F.explode("rare").alias("key"))
+            .union(rows.select("row_id", F.lit(False), F.explode("rare_grams"))))
+    rest = rare.join(seldom, ["is_word", "key"]).groupBy("row_id").agg(
+        F.sum(F.when(F.col("is_word"), F.col("value"))).alias("more"), F.count_if("met").alias("more_known"),
+        F.sum(F.when(~F.col("is_word"), F.col("value"))).alias("more_score"))
     return rows.join(rest, "row_id", "left").select(
         "row", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
