@@ -34,12 +34,12 @@ class Disclosure:
 
     ``near`` words on each side of a value are weighed.  A term discloses it if
     their pointwise mutual information reaches ``most`` times the value's own
-    information, in at least ``texts`` different texts that hold both.
+    information, both estimated over all documents: a rare word beside a value
+    that a single text holds is judged like any other.
     """
 
     near: int = 3
     most: float = 0.9
-    texts: int = 3
 
 
 def luhn(digits: Column) -> Column:
@@ -90,24 +90,24 @@ def find_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     and both together are, over the documents that hold the value.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), F.xxhash64(text).alias("text_hash"),
+    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"),
                              F.concat(*(matches(text, k, rule.near) for k in KINDS)).alias("hits")), "personal-data")
-    one = rows.where(F.size("hits") > 0).select("row_id", "text_hash", F.posexplode("hits").alias("i", "hit")).select(
-        "row_id", "text_hash", "i", "hit.*")
+    one = rows.where(F.size("hits") > 0).select("row_id", F.posexplode("hits").alias("i", "hit")).select(
+        "row_id", "i", "hit.*")
     so_far = Window.partitionBy("row_id", "kind").orderBy("i")
     placed = (one.repartition("row_id")
               .withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far))
               .withColumn("after", F.lead("after").over(so_far))
               .where(F.col("value").isNotNull() & valid(F.col("kind"), F.col("value")))
               .withColumn("start", F.col("end") - F.length("value")))
-    placed = saved(placed.select("row_id", "text_hash", "kind", "value", "start", "end", "before", "after"), "values")
+    placed = saved(placed.select("row_id", "kind", "value", "start", "end", "before", "after"), "values")
     near = F.concat(
         F.transform("before", lambda w: F.struct(w["term"].alias("term"), (F.col("start") - w["reach"]).alias("from"),
                                                  (F.col("start") - w["reach"] + w["size"]).alias("to"))),
         F.transform("after", lambda w: F.struct(w["term"].alias("term"), (F.col("end") + w["reach"] - w["size"]).alias("from"),
                                                 (F.col("end") + w["reach"]).alias("to"))))
-    around = placed.select("row_id", "text_hash", "kind", "value", F.explode(near).alias("near")).select(
-        "row_id", "text_hash", "kind", "value", "near.*")
+    around = placed.select("row_id", "kind", "value", F.explode(near).alias("near")).select(
+        "row_id", "kind", "value", "near.*")
     terms = around.join(disclosing(docs, placed, around, rule), ["kind", "value", "term"], "left_semi")
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     every = (placed.select("row_id", place.alias("place"), "start", "end", "kind")
@@ -124,8 +124,7 @@ def disclosing(docs: DataFrame, values: DataFrame, around: DataFrame, rule: Disc
     the value's information log(n / n_v).
     """
     n = docs.count()
-    both = (around.groupBy("kind", "value", "term").agg(F.countDistinct("row_id").alias("n_vt"), F.countDistinct("text_hash").alias("texts"))
-            .where(F.col("texts") >= rule.texts))
+    both = around.groupBy("kind", "value", "term").agg(F.countDistinct("row_id").alias("n_vt"))
     alone = values.groupBy("kind", "value").agg(F.countDistinct("row_id").alias("n_v"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     common = (docs.select(F.explode(words).alias("term")).groupBy(F.xxhash64("term").alias("term_hash"))
