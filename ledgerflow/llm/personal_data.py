@@ -1,7 +1,7 @@
 """Find personal data and the terms around it that give it away.
 
-Addresses, card and phone numbers are found by their form.  Words near them
-are then weighed by information theory: a word that is seldom met without a
+Addresses, card and phone numbers are found by their form.  The words of the
+texts that hold them are then weighed by information theory: a word that is seldom met without a
 certain address or number tells a reader which one was there, even after the
 value itself is removed.  Everything is built from SQL functions.
 """
@@ -32,13 +32,12 @@ TERM = r"\p{L}{4,}"
 class Disclosure:
     """When a term gives a value away.
 
-    ``near`` words on each side of a value are weighed.  A term discloses it if
-    their pointwise mutual information reaches ``most`` times the value's own
-    information, both estimated over all documents: a rare word beside a value
-    that a single text holds is judged like any other.
+    A term discloses a value in the same text if their pointwise mutual
+    information reaches ``most`` times the value's own
+    information, both estimated over all documents: a rare word in the
+    only text that holds a value is judged like any other.
     """
 
-    near: int = 3
     most: float = 0.9
 
 
@@ -57,24 +56,11 @@ def valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
-def words_at(gap: Column, near: int, backwards: bool) -> Column:
-    """The first ``near`` words of ``gap`` (or the last, from its end) with the distance to the far end of each."""
-    text = F.reverse(gap) if backwards else gap
-    found = []
-    for k in range(near):
-        whole = F.regexp_extract(text, rf"^(?:\P{{L}}*+\p{{L}}++){{{k + 1}}}", 0)
-        word = F.regexp_extract(text, rf"^(?:\P{{L}}*+\p{{L}}++){{{k}}}\P{{L}}*+(\p{{L}}++)", 1)
-        found.append(F.struct(F.lower(F.reverse(word) if backwards else word).alias("term"),
-                              F.length(whole).alias("reach"), F.length(word).alias("size")))
-    return F.filter(F.array(*found), lambda w: w["size"] >= 4)
-
-
-def matches(text: Column, kind: str, near: int) -> Column:
-    """Every match of a kind with the length of the text before it and the words there; last, what follows them all."""
+def matches(text: Column, kind: str) -> Column:
+    """Every match of a kind with the length of the text between the last one and it."""
     hits, gaps = F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0)), F.split(text, KINDS[kind], -1)
     rows = F.transform(F.arrays_zip(hits, gaps), lambda z: F.struct(
-        F.lit(kind).alias("kind"), z["0"].alias("value"), F.length(z["1"]).alias("gap"),
-        words_at(z["1"], near, True).alias("before"), words_at(z["1"], near, False).alias("after")))
+        F.lit(kind).alias("kind"), z["0"].alias("value"), F.length(z["1"]).alias("gap")))
     possible = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9][^A-Za-z]*[0-9]")
     return F.when(possible & text.rlike(KINDS[kind]), rows).otherwise(F.array())
 
@@ -86,52 +72,74 @@ def find_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     ``place`` (0 to 3 for email, ip, card and phone, 4 for a term), ``start``, ``end`` (in characters, ``end`` exclusive)
     and ``kind``.  NULL text counts as empty.
 
-    How common a term is, is counted over all documents; how common a value
-    and both together are, over the documents that hold the value.
+    A term is marked wherever it stands in a text with a value that it gives
+    away, but not within a value.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"),
-                             F.concat(*(matches(text, k, rule.near) for k in KINDS)).alias("hits")), "personal-data")
-    one = rows.where(F.size("hits") > 0).select("row_id", F.posexplode("hits").alias("i", "hit")).select(
-        "row_id", "i", "hit.*")
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), text.alias("text"),
+                        F.concat(*(matches(text, k) for k in KINDS)).alias("hits"))
+    rows = saved(found.withColumn("text", F.when(F.size("hits") > 0, F.col("text"))), "personal-data")
+    one = rows.where(F.size("hits") > 0).select("row_id", F.posexplode("hits").alias("i", "hit")).select("row_id", "i", "hit.*")
     so_far = Window.partitionBy("row_id", "kind").orderBy("i")
-    placed = (one.repartition("row_id")
-              .withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far))
-              .withColumn("after", F.lead("after").over(so_far))
+    placed = (one.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far))
               .where(F.col("value").isNotNull() & valid(F.col("kind"), F.col("value")))
               .withColumn("start", F.col("end") - F.length("value")))
-    placed = saved(placed.select("row_id", "kind", "value", "start", "end", "before", "after"), "values")
-    near = F.concat(
-        F.transform("before", lambda w: F.struct(w["term"].alias("term"), (F.col("start") - w["reach"]).alias("from"),
-                                                 (F.col("start") - w["reach"] + w["size"]).alias("to"))),
-        F.transform("after", lambda w: F.struct(w["term"].alias("term"), (F.col("end") + w["reach"] - w["size"]).alias("from"),
-                                                (F.col("end") + w["reach"]).alias("to"))))
-    around = placed.select("row_id", "kind", "value", F.explode(near).alias("near")).select(
-        "row_id", "kind", "value", "near.*")
-    terms = around.join(disclosing(docs, placed, around, rule), ["kind", "value", "term"], "left_semi")
+    placed = saved(placed.select("row_id", "kind", "value", "start", "end"), "values")
+    telling = disclosing(docs, rows, placed, rule).groupBy("row_id").agg(F.collect_set("term").alias("terms"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     every = (placed.select("row_id", place.alias("place"), "start", "end", "kind")
-             .union(terms.select("row_id", F.lit(len(KINDS)), "from", "to", F.lit("term")).distinct()))
+             .union(occurrences(rows.select("row_id", "text").join(telling, "row_id"))
+                    .select("row_id", F.lit(len(KINDS)), "start", "end", F.lit("term"))))
+    before = Window.partitionBy("row_id").orderBy("start", "place").rowsBetween(Window.unboundedPreceding, 0)
+    is_value = F.col("place") < len(KINDS)
+    every = (every.withColumn("covered", F.coalesce(F.max(F.when(is_value, F.col("end"))).over(before), F.lit(0)))
+             .where(is_value | (F.col("end") > F.col("covered"))))
     spans = every.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("place", "start", "end", "kind"))).alias("spans"))
     return rows.select("doc_id", "row_id").join(spans, "row_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def disclosing(docs: DataFrame, values: DataFrame, around: DataFrame, rule: Disclosure) -> DataFrame:
-    """The (``kind``, ``value``, ``term``) of which the term gives the value away.
+def terms_of(text: Column) -> Column:
+    """The different terms of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def occurrences(texts: DataFrame) -> DataFrame:
+    """``row_id``, ``start`` and ``end`` of every place in ``text`` where one of its ``terms`` stands."""
+    words, gaps = F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.split("text", TERM, -1)
+    pieces = F.transform(F.arrays_zip(words, gaps), lambda z: F.struct(
+        F.length(z["0"]).alias("size"), F.length(z["1"]).alias("gap"), F.array_contains("terms", F.lower(z["0"])).alias("told")))
+    end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row_id").orderBy("i"))
+    return (texts.select("row_id", F.posexplode(pieces).alias("i", "piece")).select("row_id", "i", "piece.*")
+            .withColumn("end", end).where("told").select("row_id", (F.col("end") - F.col("size")).alias("start"), "end"))
+
+
+def disclosing(docs: DataFrame, rows: DataFrame, values: DataFrame, rule: Disclosure) -> DataFrame:
+    """The (``row_id``, ``term``) of which the term gives away a value in that document.
+
+    With n documents of which n_v hold the value, n_t the term and n_vt both,
+    the mutual information log(n n_vt / (n_v n_t)) is set against the value's
+    information log(n / n_v).
 
-    With n documents of which n_v hold the value, n_t the term and n_vt both
-    near each other, the mutual information log(n n_vt / (n_v n_t)) is set against
-    the value's information log(n / n_v).
+    Values held by the same documents are weighed as one.  As n_vt is at most
+    n_v, a term in more than n (n_v / n)^most documents can't disclose the
+    value, so only rarer ones are paired with it.
     """
-    n = docs.count()
-    both = around.groupBy("kind", "value", "term").agg(F.countDistinct("row_id").alias("n_vt"))
-    alone = values.groupBy("kind", "value").agg(F.countDistinct("row_id").alias("n_v"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    common = (docs.select(F.explode(words).alias("term")).groupBy(F.xxhash64("term").alias("term_hash"))
-              .agg(F.count("*").alias("n_t")))
+    n = max(rows.count(), 1)
+    held = values.select("row_id", "kind", "value").distinct()
+    holders = held.groupBy("kind", "value").agg(F.count("*").alias("n_v"), F.bit_xor(F.xxhash64("row_id")).alias("holders"))
+    held = saved(held.join(holders.where(F.col("n_v") < n), ["kind", "value"]).select("row_id", "n_v", "holders").distinct(), "holders")
+    most = F.lit(n * (1 + 1e-9)) * F.pow(F.col("n_v") / n, F.lit(rule.most))
+    limits = held.groupBy("row_id").agg(F.max(most).alias("limit"))
+    highest = limits.agg(F.max("limit")).first()[0] or 0
+    common = (docs.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy(F.xxhash64("term").alias("term_hash"))
+              .agg(F.count("*").alias("n_t")).where(F.col("n_t") <= highest))
+    terms = (rows.select("row_id", "text").join(limits, "row_id").select("row_id", "limit", F.explode(terms_of(F.col("text"))).alias("term"))
+             .withColumn("term_hash", F.xxhash64("term")).join(common, "term_hash").where(F.col("n_t") <= F.col("limit")))
+    pairs = saved(terms.select("row_id", "term", "n_t").join(held, "row_id").where(F.col("n_t") <= most), "pairs")
     shared = F.log(n * F.col("n_vt") / (F.col("n_v") * F.col("n_t")))
-    return (both.withColumn("term_hash", F.xxhash64("term")).join(common, "term_hash").join(alone, ["kind", "value"])
-            .where(shared >= rule.most * F.log(F.lit(n) / F.col("n_v"))).where(F.col("n_v") < n).select("kind", "value", "term"))
+    told = (pairs.groupBy("holders", "n_v", "term", "n_t").agg(F.count("*").alias("n_vt"))
+            .where(shared >= rule.most * F.log(F.lit(n) / F.col("n_v")) - 1e-9))
+    return pairs.join(told, ["holders", "n_v", "term"], "left_semi").select("row_id", "term").distinct()
 
 
 def redact(text: Column, spans: Column) -> Column:
