@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.decontaminate import contaminated, find_passages
 from ledgerflow.llm.language_id import language_of
 from ledgerflow.llm.language_model import score_texts
+from ledgerflow.llm.lexical_search import search
+from ledgerflow.llm.minhash import similar_texts
 from ledgerflow.llm.mixing import taken_words
 from ledgerflow.llm.neighbours import nearest
 from ledgerflow.llm.personal_data import KINDS, find_spans
@@ -106,3 +108,14 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether every page may be used, by the listed hosts and paths."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, sf_dir, "pages"), rules, ["page_id"]).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def similar_text_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of every document by the similarity of its four-word shingles; the first of each group is kept."""
+    rows = similar_texts(table(spark, sf_dir, "documents"), width=4, share=0.8, keep=["doc_id"])
+    return rows.select("row.doc_id", "n_shingles", "component_id", F.col("row.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
