@@ -26,7 +26,7 @@ class Split:
     """
 
     points: int = 16
-    leaf: int = 512
+    leaf: int = 2048
     block: int = 1 << 14
     queries: int = 1 << 12
     seed: int = 0
@@ -98,16 +98,18 @@ class Search:
         for start in range(0, len(active), 256):
             some = active[start:start + 256]
             score = self.queries[some] @ self.vectors[rows].T
-            fits = ((self.labels[rows] == self.label[some, None]) == self.same) & (self.ids[rows] != self.own[some, None])
-            fits &= (score >= self.low[some, None]) & (score <= self.high[some, None])
-            score = np.concatenate([self.score[some], np.where(fits, score, -np.inf)], 1)
-            row = np.concatenate([self.row[some], np.broadcast_to(rows, fits.shape)], 1)
-            # Only rows that reach the k-th best score are put in order.
-            least = -np.partition(-score, self.k - 1, 1)[:, self.k - 1]
-            for i, q in enumerate(some):
-                at = np.flatnonzero((score[i] >= least[i]) & (score[i] > -np.inf))
-                at = at[np.lexsort((row[i, at], -score[i, at]))][:self.k]
-                self.score[q, :len(at)], self.row[q, :len(at)] = score[i, at], row[i, at]
+            least = np.maximum(self.low, self.score[:, -1])[some, None]
+            query, at = np.nonzero((score >= least) & (score <= self.high[some, None]))
+            score, query, at = score[query, at], some[query], rows[at]
+            fits = ((self.labels[at] == self.label[query]) == self.same) & (self.ids[at] != self.own[query])
+            score, query, at = score[fits], query[fits], at[fits]
+            # Those that may be among the best join the best so far; each query keeps its first k.
+            changed = np.unique(query)
+            query = np.concatenate([query, np.repeat(changed, self.k)])
+            score, at = np.concatenate([score, self.score[changed].ravel()]), np.concatenate([at, self.row[changed].ravel()])
+            order = np.lexsort((at, -score, query))
+            first = np.searchsorted(query[order], changed)[:, None] + np.arange(self.k)
+            self.score[changed], self.row[changed] = score[order][first], at[order][first]
 
     def found(self) -> pd.DataFrame:
         query, place = np.nonzero(self.score > -np.inf)
