@@ -165,5 +165,6 @@ def search_part(docs: DataFrame, asked: dict[int, Counter], k: int) -> DataFrame
 
     blocks = rows.count() // BLOCK + 1
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.where(F.size("terms") > 0).groupBy(F.pmod(F.xxhash64("row_id"), F.lit(blocks)))
+    dealt = rows.where(F.size("terms") > 0).withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(blocks)))
+    return (dealt.repartition(blocks, "block").groupBy("block")
             .applyInPandas(best, f"query long, doc_id {kind}, row_id long, score long"))
