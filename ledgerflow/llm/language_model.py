@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import small_batches
 from ledgerflow.operators.graph import saved
 
 ORDER = 5
@@ -30,11 +31,13 @@ END = b"\xff"
 #: Contexts of up to this many bytes are known to every task: their number depends on the alphabet, not on the corpus.
 SHORT = 2
 #: Grams at least as common as one in this many -- so at most so many -- have their probability in a table that every task reads.
-GRAMS = 1 << 21
+GRAMS = 1 << 22
 #: Words at least as common as one in this many -- so at most so many -- are counted in a table that every task reads.
 COMMON = 1 << 20
 #: Bytes of text, and slots of the memory for predictions, that a task works on at once.
 CHUNK, SLOTS = 1 << 20, 1 << 21
+#: Different words and grams that a task counts before it hands them on.
+HELD = 1 << 20
 
 
 def hashes(words) -> np.ndarray:
@@ -85,19 +88,32 @@ def gathered(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial counts of words (``is_word``, by hash) and grams: ``total`` in all texts, ``n`` in those to learn from."""
+    """Partial counts of words (``is_word``, by hash) and grams: ``total`` in all texts, ``n`` in those to learn from.
+
+    A task adds up the counts of its texts until it holds ``HELD`` different keys, so few rows leave it.
+    """
+    held = {(is_word, use): (np.zeros(0, np.int64), np.zeros(0, np.int64)) for is_word in (True, False) for use in (True, False)}
+
+    def counted() -> Iterator[pd.DataFrame]:
+        for (is_word, use), (keys, n) in held.items():
+            yield pd.DataFrame({"is_word": is_word, "key": keys, "n": n * use, "total": n})
+            held[is_word, use] = keys[:0], n[:0]
+
     for batch in batches:
         for first, texts in pieces(batch["text"]):
             uses = batch["learn"].iloc[first:first + len(texts)]
             for use in (True, False):
                 part = [t for t, u in zip(texts, uses) if u == use]
                 words = Counter(chain.from_iterable(part))
-                counted = [(True, hashes(words), np.fromiter(words.values(), np.int64, len(words)))]
-                for keys, _ in gathered(part):
-                    keys, n = np.unique(keys, return_counts=True)
-                    counted.append((False, keys.view(np.int64), n))
-                for is_word, keys, n in counted:
-                    yield pd.DataFrame({"is_word": is_word, "key": keys, "n": n * use, "total": n})
+                found = [(True, hashes(words), np.fromiter(words.values(), np.int64, len(words)))]
+                found += [(False, keys.view(np.int64), np.ones(len(keys), np.int64)) for keys, _ in gathered(part)]
+                for is_word, *new in found:
+                    keys, n = map(np.concatenate, zip(held[is_word, use], new))
+                    keys, at = np.unique(keys, return_inverse=True)
+                    held[is_word, use] = keys, np.bincount(at, n, len(keys)).astype(np.int64)
+            if sum(len(keys) for keys, _ in held.values()) > HELD:
+                yield from counted()
+    yield from counted()
 
 
 def nodes(gram: np.ndarray, n: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -296,8 +312,9 @@ def score_texts(docs: DataFrame, learn: Column, keep: list[str]) -> DataFrame:
             out["rare_grams"] = seldom
             yield out
 
-    rows = saved(docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"),
-                             scored("text").alias("found")).select("row", "row_id", "found.*"), "scores")
+    with small_batches(spark):
+        rows = saved(docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"),
+                                 scored("text").alias("found")).select("row", "row_id", "found.*"), "scores")
     probability = F.log10((F.col("n") + 0.5) / below)
     seldom = (words.where(F.col("total") < total / COMMON).select("is_word", "key", probability.alias("value"), (F.col("n") > 0).alias("met"))
               .union(grams.where(F.col("total") < size / GRAMS).select(F.lit(False), "key", "value", F.lit(False))))
