@@ -14,10 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
+from ledgerflow.llm.common import small_batches
 from ledgerflow.operators.graph import components, saved
 
 #: Shingles are counted in this many cells to learn which ones are common.
@@ -53,8 +56,8 @@ def shingle_set(text: str | None, width: int, known: dict[bytes, int]) -> np.nda
     return np.unique((total ^ total >> np.uint64(29)).view(np.int64))
 
 
-def retained(values: np.ndarray, common: np.ndarray, share: float) -> np.ndarray:
-    """The sketch of one set: its first values, those in ``common`` cells last.
+def retained(values: np.ndarray, common: np.ndarray, share: float) -> tuple[int, np.ndarray]:
+    """How many values of one set are uncommon, and its sketch: the first values, those in ``common`` cells last.
 
     Of a set's values, all but ``share`` can be missing from a similar set, so
     that many and one more always suffice.  Fewer do if most of the set is
@@ -65,74 +68,99 @@ def retained(values: np.ndarray, common: np.ndarray, share: float) -> np.ndarray
     unshared = (1 - share) / share / max(1 - late.mean(), 1e-9)
     if unshared < 1:
         first = min(first, math.ceil(math.log(MISS) / math.log(unshared)))
-    return np.concatenate([values[~late], values[late]])[:first]
+    own = values[~late]
+    return len(own), np.concatenate([own, values[late]])[:first]
 
 
-def common_cells(sets: DataFrame) -> np.ndarray:
-    """Which cells hold several times as many shingles as the average cell."""
-    size = CELLS // BLOCKS
+def sketched(docs: DataFrame, width: int, keep: list[str]) -> tuple[DataFrame, np.ndarray]:
+    """The documents with their ``digest`` (equal for equal sets), number ``n`` and first values (``sketch``) of shingles.
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CELLS, np.int32)
-        for frame in frames:
-            for start in range(0, len(frame), 1000):
-                values = np.concatenate(frame["values"].iloc[start:start + 1000].tolist())
-                total += np.bincount(values & (CELLS - 1), minlength=CELLS).astype(np.int32)
+    Also returns which cells hold several times as many shingles as the average cell, counted on the same pass.
+    """
+    given = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"), "text")
+    schema = StructType([StructField(f.name, f.dataType) for f in given.schema]
+                        + [StructField("digest", BinaryType()), StructField("n", LongType()), StructField("sketch", ArrayType(LongType())),
+                           StructField("block", IntegerType()), StructField("counts", BinaryType())])
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, kinds = np.zeros(CELLS, np.int32), []
+        for batch in batches:
+            known: dict[bytes, int] = {}
+            sets = [shingle_set(t, width, known) for t in batch.column(2).to_pylist()]
+            if sets:
+                total += np.bincount(np.concatenate(sets) & (CELLS - 1), minlength=CELLS).astype(np.int32)
+            made = [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([s[:ESTIMATE] for s in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
+            kinds = [c.type for c in batch.columns + made[:3]]
+            yield pa.RecordBatch.from_arrays(batch.columns + made, schema.names)
         if total.any():
-            yield pd.DataFrame({"block": range(BLOCKS), "counts": [part.tobytes() for part in total.reshape(BLOCKS, size)]})
+            parts = [part.tobytes() for part in total.reshape(BLOCKS, -1)]
+            yield pa.RecordBatch.from_arrays([pa.nulls(BLOCKS, k) for k in kinds] + [pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], schema.names)
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
         total = reduce(np.add, (np.frombuffer(c, np.int32).astype(np.int64) for c in part["counts"]))
         return pd.DataFrame({"block": part["block"].iloc[:1], "counts": [total.tobytes()]})
 
-    counts = np.zeros((BLOCKS, size), np.int64)
-    for row in (sets.select("values").mapInPandas(count, "block int, counts binary")
-                .groupBy("block").applyInPandas(add, "block int, counts binary").toLocalIterator()):
+    with small_batches(docs.sparkSession):
+        made = saved(given.mapInArrow(prepare, schema), "shingles")
+    counts = np.zeros((BLOCKS, CELLS // BLOCKS), np.int64)
+    for row in (made.where("block IS NOT NULL").select("block", "counts").groupBy("block")
+                .applyInPandas(add, "block int, counts binary").toLocalIterator()):
         counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return counts.ravel() > max(4 * counts.mean(), 32)
+    return made.where("block IS NULL").drop("block", "counts"), counts.ravel() > max(4 * counts.mean(), 32)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) whose sets have at least ``share`` of their union in common.
 
     The smallest values of the union estimate the share and drop pairs far
     below it; the whole sets decide on the others.
     """
-    def beside(df: DataFrame, column: str) -> DataFrame:
+    def beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         for side in "ab":
-            df = df.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
-        return df
+            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"{side}_{column}")), side)
+        return pairs
 
     both = F.array_intersect("a_sketch", "b_sketch")
     union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, ESTIMATE)
-    likely = saved(beside(pairs, "sketch").where(F.size(F.array_intersect(union, both)) >= F.size(union) * (share - 0.3)).select("a", "b"), "likely")
-    common = F.size(F.array_intersect("a_values", "b_values"))
-    total = F.size("a_values") + F.size("b_values") - common
-    return beside(likely, "values").where(common * 100 >= total * round(100 * share)).select("a", "b")
+    likely = saved(beside(pairs, sets, "sketch").where(F.size(F.array_intersect(union, both)) >= F.size(union) * (share - 0.3)).select("a", "b"), "likely")
+    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        known: dict[bytes, int] = {}
+        out = []
+        for pair in zip(a, b):
+            one, other = (shingle_set(t, width, known) for t in pair)
+            common = len(np.intersect1d(one, other, assume_unique=True))
+            out.append(common * 100 >= (len(one) + len(other) - common) * round(100 * share))
+        return pd.Series(out, dtype=bool)
+
+    with small_batches(sets.sparkSession, 200):
+        texts = saved(sets.select("id", "text").join(wanted, "id", "left_semi"), "texts")
+        return saved(beside(likely, texts, "text").where(alike("a_text", "b_text")).select("a", "b"), "links")
 
 
-def links(sets: DataFrame, share: float = 0.8) -> DataFrame:
+def links(sets: DataFrame, crowded: np.ndarray, width: int, share: float) -> DataFrame:
     """Pairs (``a``, ``b``) that chain all similar sets together.
 
-    ``sets`` has one row per distinct set: ``id``, ``values`` (sorted) and
-    ``sketch`` (the first ``ESTIMATE`` of them).  In every inverted list, all
+    ``sets`` has one row per distinct set: ``id``, a ``text`` with that set, its
+    size ``n`` and ``sketch`` (the first ``ESTIMATE`` values).  In every inverted list, all
     members are first compared with the most typical one.  What that links
     needs no further comparison within itself, so only pairs of different
     groups are left to compare, and a large group of similar texts costs a
     few comparisons a member.
     """
-    common = sets.sparkSession.sparkContext.broadcast(common_cells(sets))
+    common = sets.sparkSession.sparkContext.broadcast(crowded)
 
-    @F.pandas_udf("array<long>")
-    def sketch(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: retained(v, common.value, share))
-
-    @F.pandas_udf("int")
-    def own(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: int((~common.value[v & (CELLS - 1)]).sum()))
+    @F.pandas_udf("own int, first array<long>")
+    def first_values(text: pd.Series) -> pd.DataFrame:
+        known: dict[bytes, int] = {}
+        return pd.DataFrame([retained(shingle_set(t, width, known), common.value, share) for t in text], columns=["own", "first"])
 
-    lists = saved(sets.select("id", F.size("values").alias("n"), own("values").alias("own"),
-                              F.posexplode(sketch("values")).alias("at", "value")), "lists")
+    with small_batches(sets.sparkSession):
+        lists = saved(sets.select("id", "n", first_values("text").alias("s"))
+                      .select("id", "n", "s.own", F.posexplode("s.first").alias("at", "value")), "lists")
     lists = saved(lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value", "left_semi"), "shared-lists")
 
     def possible(a: str, b: str) -> Column:
@@ -144,8 +172,8 @@ def links(sets: DataFrame, share: float = 0.8) -> DataFrame:
         """The similar ones among the pairs of ``left`` with ``right`` that may be, each in a group of its own."""
         other = right.select("value", *(F.col(c).alias(f"r_{c}") for c in ("id", "n", "at", "label")))
         pairs = left.join(other, "value").where((F.col("label") != F.col("r_label")) & possible("", "r_"))
-        return saved(similar(saved(pairs.select(F.least("id", "r_id").alias("a"), F.greatest("id", "r_id").alias("b")).distinct(), "pairs"),
-                             sets, share), "links")
+        pairs = pairs.select(F.least("id", "r_id").alias("a"), F.greatest("id", "r_id").alias("b")).distinct()
+        return similar(saved(pairs, "pairs"), sets, width, share)
 
     alone = lists.withColumn("label", F.col("id"))
     typical = alone.groupBy("value").agg(F.min(F.struct("own", "id", "n", "at", "label")).alias("hub")).select("value", "hub.*")
@@ -168,23 +196,13 @@ def similar_texts(docs: DataFrame, width: int = 5, share: float = 0.8, keep: lis
     NULL id is passed over unless the group has no other; repeated rows are
     documents of their own.
     """
-    @F.pandas_udf("values array<long>, digest binary")
-    def shingles(text: pd.Series) -> pd.DataFrame:
-        known: dict[bytes, int] = {}
-        sets = [shingle_set(t, width, known) for t in text]
-        return pd.DataFrame({"values": sets, "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
-
-    rows = saved(docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.monotonically_increasing_id().alias("row_id"),
-                             shingles("text").alias("s")).select("row", "row_id", "s.*"), "shingles")
-    size = F.size("values").cast("long")
-    filled = rows.where(size > 0)
-    firsts = saved(filled.groupBy("digest").agg(F.min("row_id").alias("id"), F.min("row.doc_id").alias("first")), "sets")
-    sets = saved(filled.join(firsts.select(F.col("id").alias("row_id")), "row_id", "left_semi")
-                 .select(F.col("row_id").alias("id"), "values", F.slice("values", 1, ESTIMATE).alias("sketch")), "distinct-sets")
-    groups = components(links(sets, share)).withColumnRenamed("node", "id")
+    rows, crowded = sketched(docs, width, keep or docs.columns)
+    firsts = saved(rows.where("n > 0").groupBy("digest").agg(F.min("row_id").alias("id"), F.min("row.doc_id").alias("first")), "sets")
+    sets = rows.withColumnRenamed("row_id", "id").join(firsts.select("id"), "id", "left_semi").select("id", "text", "n", "sketch")
+    groups = components(links(sets, crowded, width, share)).withColumnRenamed("node", "id")
     labelled = saved(firsts.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")), "groups")
     least = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     found = labelled.join(least, "label").select("digest", "component_id")
-    own = F.when(F.col("n_shingles") == 0, F.col("row.doc_id")).otherwise(F.col("component_id"))
-    return (rows.select("row", "row_id", "digest", size.alias("n_shingles")).join(found, "digest", "left")
-            .select("row", "row_id", "n_shingles", own.alias("component_id")))
+    own = F.when(F.col("n") == 0, F.col("row.doc_id")).otherwise(F.col("component_id"))
+    return (rows.select("row", "row_id", "digest", "n").join(found, "digest", "left")
+            .select("row", "row_id", F.col("n").alias("n_shingles"), own.alias("component_id")))
