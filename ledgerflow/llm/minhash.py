@@ -141,26 +141,27 @@ def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> Data
         return saved(beside(likely, texts, "text").where(alike("a_text", "b_text")).select("a", "b"), "links")
 
 
-def links(sets: DataFrame, crowded: np.ndarray, width: int, share: float) -> DataFrame:
+def links(rows: DataFrame, distinct: DataFrame, crowded: np.ndarray, width: int, share: float) -> DataFrame:
     """Pairs (``a``, ``b``) that chain all similar sets together.
 
-    ``sets`` has one row per distinct set: ``id``, a ``text`` with that set, its
-    size ``n`` and ``sketch`` (the first ``ESTIMATE`` values).  In every inverted list, all
+    ``rows`` has ``id``, ``text``, the size ``n`` of its set and ``sketch`` (the
+    first ``ESTIMATE`` values); only those in ``distinct``, one per different
+    set, are compared.  Texts stay where they are until a pair needs them.  In every inverted list, all
     members are first compared with the most typical one.  What that links
     needs no further comparison within itself, so only pairs of different
     groups are left to compare, and a large group of similar texts costs a
     few comparisons a member.
     """
-    common = sets.sparkSession.sparkContext.broadcast(crowded)
+    common = rows.sparkSession.sparkContext.broadcast(crowded)
 
     @F.pandas_udf("own int, first array<long>")
     def first_values(text: pd.Series) -> pd.DataFrame:
         known: dict[bytes, int] = {}
         return pd.DataFrame([retained(shingle_set(t, width, known), common.value, share) for t in text], columns=["own", "first"])
 
-    with small_batches(sets.sparkSession):
-        lists = saved(sets.select("id", "n", first_values("text").alias("s"))
-                      .select("id", "n", "s.own", F.posexplode("s.first").alias("at", "value")), "lists")
+    with small_batches(rows.sparkSession):
+        lists = saved(rows.where("n > 0").select("id", "n", first_values("text").alias("s")), "sketches")
+    lists = saved(lists.join(distinct, "id", "left_semi").select("id", "n", "s.own", F.posexplode("s.first").alias("at", "value")), "lists")
     lists = saved(lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value", "left_semi"), "shared-lists")
 
     def possible(a: str, b: str) -> Column:
@@ -173,7 +174,7 @@ def links(sets: DataFrame, crowded: np.ndarray, width: int, share: float) -> Dat
         other = right.select("value", *(F.col(c).alias(f"r_{c}") for c in ("id", "n", "at", "label")))
         pairs = left.join(other, "value").where((F.col("label") != F.col("r_label")) & possible("", "r_"))
         pairs = pairs.select(F.least("id", "r_id").alias("a"), F.greatest("id", "r_id").alias("b")).distinct()
-        return similar(saved(pairs, "pairs"), sets, width, share)
+        return similar(saved(pairs, "pairs"), rows, width, share)
 
     alone = lists.withColumn("label", F.col("id"))
     typical = alone.groupBy("value").agg(F.min(F.struct("own", "id", "n", "at", "label")).alias("hub")).select("value", "hub.*")
@@ -198,8 +199,7 @@ def similar_texts(docs: DataFrame, width: int = 5, share: float = 0.8, keep: lis
     """
     rows, crowded = sketched(docs, width, keep or docs.columns)
     firsts = saved(rows.where("n > 0").groupBy("digest").agg(F.min("row_id").alias("id"), F.min("row.doc_id").alias("first")), "sets")
-    sets = rows.withColumnRenamed("row_id", "id").join(firsts.select("id"), "id", "left_semi").select("id", "text", "n", "sketch")
-    groups = components(links(sets, crowded, width, share)).withColumnRenamed("node", "id")
+    groups = components(links(rows.withColumnRenamed("row_id", "id"), firsts.select("id"), crowded, width, share)).withColumnRenamed("node", "id")
     labelled = saved(firsts.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")), "groups")
     least = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     found = labelled.join(least, "label").select("digest", "component_id")
