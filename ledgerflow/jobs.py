@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import allocation, close, contracts, gl, ingest, invoices, journal, orders, rates, subledger, suggest, tax
+from ledgerflow.plans import (
+    allocation, close, contracts, gl, ingest, invoices, journal, journal_history, obligations, orders, rates,
+    revenue_changes, rule_conflicts, subledger, suggest, tax,
+)
 from ledgerflow.sources import Tables
 from ledgerflow.sources.remote import land_sales_snapshot
 from ledgerflow.sources.sinks import output_root, write_snapshot, write_subledger_snapshot
@@ -335,3 +338,56 @@ def allocate_transaction_price(spark: SparkSession, base: str) -> DataFrame:
 def tiered_market_rates(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rates.tiered_market_rates(t["customer_items"], t["tier_prices"], t["product_schedules"], "20241001-20240331")
+
+
+# Obligations over time
+def price_at_booking(spark: SparkSession, base: str) -> DataFrame:
+    return obligations.price_at_booking(_t(spark, base))
+
+
+def overlapping_item_terms(spark: SparkSession, base: str) -> DataFrame:
+    return obligations.overlapping_item_terms(_t(spark, base))
+
+
+def obligation_item_links(spark: SparkSession, base: str) -> DataFrame:
+    """Items of billed obligations, found without their keys; how well that agrees with the keys is written beside it."""
+    t = _t(spark, base)
+    billed = t["obligations"].filter((F.col("pob_source") == F.lit("KGEN")) & (F.col("status") == F.lit("C"))
+                                     & (F.col("pob_transactionamount") > F.lit("0.01").cast("decimal(19,4)")))
+    links = _written(spark, "obligation_item_links", base, obligations.item_links(billed, t["sales_txns"]))
+    items = t["sales_txns"].filter(F.col("source_system") == F.lit("KGEN")).select("sv_item_id").distinct()
+    known = billed.select("id", F.col("pob_svitemid").alias("sv_item_id")).join(items, "sv_item_id", "left_semi")
+    write_snapshot(obligations.link_quality(links, known), output_root(spark, "obligation_item_links", base), "quality")
+    return links
+
+
+# Rules, journal and revenue
+def gl_rule_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return rule_conflicts.gl_rule_conflicts(_t(spark, base))
+
+
+def month_end_balances_as_known(spark: SparkSession, base: str) -> DataFrame:
+    return journal_history.month_end_balances_as_known(_t(spark, base))
+
+
+def active_accounts_by_month_range(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly summaries are stored first; every range is answered from them."""
+    stored = _written(spark, "active_accounts_by_month_range", base, journal_history.account_sketches(_t(spark, base)))
+    return journal_history.active_accounts_by_month_range(stored)
+
+
+def unusual_journal_lines(spark: SparkSession, base: str) -> DataFrame:
+    return journal_history.unusual_journal_lines(_t(spark, base))
+
+
+def revenue_true_up_entries(spark: SparkSession, base: str) -> DataFrame:
+    """The entries, written as a journal to post."""
+    return _written(spark, "revenue_true_up_entries", base, revenue_changes.revenue_true_up_entries(_t(spark, base)))
+
+
+def reallocated_revenue_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return revenue_changes.reallocated_revenue_schedule(_t(spark, base))
+
+
+def late_tax_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return streams.run_late_tax_alerts(spark, base, output_root(spark, "late_tax_alerts", base))

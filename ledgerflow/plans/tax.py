@@ -37,7 +37,15 @@ def _lines_with_elements(t: Mapping[str, DataFrame], condition: Column, as_of) -
         "ctcr_batch_prog_dt", "posting_date", "account_id", "ar_entity_id", "activity_type",
         "logical_acnt", "acnt_type", "charging_type", "reason_code",
         signed_amount("activity_amt", "cr_dr_ind").alias("je_amt"))
-    e = t["charge_elements"].select(
+    return with_elements(j, t["charge_elements"])
+
+
+def with_elements(lines: DataFrame, elements: DataFrame) -> DataFrame:
+    """Journal lines joined to the charge element they bill; lines without one are left out."""
+    # An element's own columns replace the line's of the same name.
+    own = ("product_code", "product_issue_num")
+    j = lines.drop(*own)
+    e = elements.select(
         F.col("account_id").alias("_e_account"), F.col("cr_dr_element_id").alias("_e_id"),
         "taxable_element_id", "mbs_kgen_record_id", "product_code", "product_issue_num",
         "cr_dr_type", "cr_dr_amt")
@@ -50,17 +58,30 @@ def _record_key(fallback: str) -> Column:
     return F.coalesce(substr_from("mbs_kgen_record_id", 2, 14), F.col(fallback).cast("string"))
 
 
+def _adjusted() -> Column:
+    return (F.col("charging_type") == F.lit("ACC")) & F.col("reason_code").isin("SCRV", "SCSA")
+
+
+def charge_sync() -> Column:
+    """The key that a charge line shares with its taxes."""
+    return F.when(_adjusted(), F.concat(F.col("account_id").cast("string"), F.lit("SCTX"))).otherwise(_record_key("ar_entity_id"))
+
+
+def tax_sync() -> Column:
+    """The key that a tax line shares with its charge."""
+    return F.when(F.col("reason_code") == F.lit("SCTX"), F.concat(F.col("account_id").cast("string"), F.lit("SCTX"))) \
+        .otherwise(_record_key("taxable_element_id"))
+
+
 def charge_groups(t: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unbilled charge lines (CHGR, CHGW) summed per charge group."""
     lines = _lines_with_elements(
         t, (F.col("logical_acnt") == F.lit("UNBILLED")) & F.col("activity_type").isin("CHGR", "CHGW"), as_of)
-    adjusted = (F.col("charging_type") == F.lit("ACC")) & F.col("reason_code").isin("SCRV", "SCSA")
     keyed = lines.select(
         "ctcr_batch_prog_dt", "posting_date", "acnt_type", "charging_type",
-        F.when(adjusted, F.lit("SCADJ")).otherwise(F.col("reason_code")).alias("reason_code"),
+        F.when(_adjusted(), F.lit("SCADJ")).otherwise(F.col("reason_code")).alias("reason_code"),
         "account_id",
-        F.when(adjusted, F.concat(F.col("account_id").cast("string"), F.lit("SCTX")))
-        .otherwise(_record_key("ar_entity_id")).alias("tax_sync"),
+        charge_sync().alias("tax_sync"),
         "mbs_kgen_record_id", "product_code", "product_issue_num", "cr_dr_type",
         "cr_dr_amt", "je_amt")
     return keyed.groupBy(*CHARGE_COLUMNS).agg(
@@ -75,11 +96,8 @@ def tax_by_sync_key(t: Mapping[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFram
     that a charge group matches, since the match uses only these three keys.
     """
     lines = _lines_with_elements(t, F.col("logical_acnt") == F.lit("TAX-LIAB"), as_of)
-    sync = F.when(F.col("reason_code") == F.lit("SCTX"),
-                  F.concat(F.col("account_id").cast("string"), F.lit("SCTX"))) \
-        .otherwise(_record_key("taxable_element_id"))
     return lines.groupBy(
-        F.col("account_id").alias("_t_account"), sync.alias("_t_sync"),
+        F.col("account_id").alias("_t_account"), tax_sync().alias("_t_sync"),
         F.col("ctcr_batch_prog_dt").alias("_t_batch"),
     ).agg(F.sum("cr_dr_amt").alias("tax_cr_dr_amt"), F.sum("je_amt").alias("tax_je_amt"))
 
