@@ -26,6 +26,11 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def whole_row(docs: DataFrame, keep: list[str] | None = None) -> Column:
+    """The columns in ``keep``, by default all, as one struct named ``row``; names may hold dots."""
+    return F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in keep or docs.columns)).alias("row")
+
+
 def word_count(text: Column) -> Column:
     """Number of white-space separated words; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -6,7 +6,6 @@ votes, so closely related languages meet in machines of their own.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +29,6 @@ FAMILIES = {
 FAMILY = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 #: Buckets that byte trigrams are hashed to.
 BUCKETS = 1 << 12
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes that are not letters become spaces: digits and marks tell nothing of the language.
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -112,7 +110,7 @@ def language_of(docs: DataFrame, sample: int = 300):
     def identify(text: pd.Series) -> pd.DataFrame:
         out = []
         for t in text:
-            if not langs or t is None or not LETTER.search(t):
+            if not langs or t is None or not any(map(str.isalpha, t)):
                 out.append(("und", 0.0))
                 continue
             x = trigrams(t)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from ledgerflow.llm.common import small_batches
+from ledgerflow.llm.common import small_batches, whole_row
 from ledgerflow.operators.graph import components, saved
 
 #: Shingles are counted in this many cells to learn which ones are common.
@@ -72,12 +72,12 @@ def retained(values: np.ndarray, common: np.ndarray, share: float) -> tuple[int,
     return len(own), np.concatenate([own, values[late]])[:first]
 
 
-def sketched(docs: DataFrame, width: int, keep: list[str]) -> tuple[DataFrame, np.ndarray]:
+def sketched(docs: DataFrame, width: int, keep: list[str] | None) -> tuple[DataFrame, np.ndarray]:
     """The documents with their ``digest`` (equal for equal sets), number ``n`` and first values (``sketch``) of shingles.
 
     Also returns which cells hold several times as many shingles as the average cell, counted on the same pass.
     """
-    given = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"), "text")
+    given = docs.select(whole_row(docs, keep), F.monotonically_increasing_id().alias("row_id"), "text")
     schema = StructType([StructField(f.name, f.dataType) for f in given.schema]
                         + [StructField("digest", BinaryType()), StructField("n", LongType()), StructField("sketch", ArrayType(LongType())),
                            StructField("block", IntegerType()), StructField("counts", BinaryType())])
@@ -197,7 +197,7 @@ def similar_texts(docs: DataFrame, width: int = 5, share: float = 0.8, keep: lis
     NULL id is passed over unless the group has no other; repeated rows are
     documents of their own.
     """
-    rows, crowded = sketched(docs, width, keep or docs.columns)
+    rows, crowded = sketched(docs, width, keep)
     firsts = saved(rows.where("n > 0").groupBy("digest").agg(F.min("row_id").alias("id"), F.min("row.doc_id").alias("first")), "sets")
     groups = components(links(rows.withColumnRenamed("row_id", "id"), firsts.select("id"), crowded, width, share)).withColumnRenamed("node", "id")
     labelled = saved(firsts.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")), "groups")

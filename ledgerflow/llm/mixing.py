@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.common import WORD, with_start, word_count
+from ledgerflow.llm.common import WORD, whole_row, with_start, word_count
 from ledgerflow.operators.graph import saved
 
 #: Slots that one row of the drawn counts unfolds to at once.
@@ -122,7 +122,7 @@ def take(docs: DataFrame, mix: Mix, keep: list[str]) -> tuple[DataFrame, DataFra
     the document, ``end`` exclusive).
     """
     spark = docs.sparkSession
-    rows = saved(docs.select(F.struct(*keep).alias("row"), "doc_id", "source", F.monotonically_increasing_id().alias("row_id"),
+    rows = saved(docs.select(whole_row(docs, keep), "doc_id", "source", F.monotonically_increasing_id().alias("row_id"),
                              word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     sources = plan(rows, mix)
     table = spark.createDataFrame(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import with_start, word_count
+from ledgerflow.llm.common import whole_row, with_start, word_count
 from ledgerflow.operators.graph import saved
 
 #: Groups below this fraction of the corpus travel in this many bundles.
@@ -37,7 +37,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Assign every document to one of ``shards`` shards, balancing bytes, words and rows.
 
     Returns every input row with all its columns, ``shard`` and ``slot`` (0, 1,
-    ... within the shard).
+    ... within the shard), which replace columns of these names.  Repeated
+    rows are placed each.
     Documents with equal text form a group and stay together, unless the
     group is larger than a shard; then its rows are spread by a hash of their
     id.  NULL text counts as empty.
@@ -48,7 +49,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     however large the corpus is.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    keyed = docs.withColumns({"_hash": F.xxhash64(text), "_crc": F.crc32(text.cast("binary"))})
+    keyed = docs.select(whole_row(docs), "doc_id", "text", F.xxhash64(text).alias("_hash"), F.crc32(text.cast("binary")).alias("_crc"))
     rows = saved(keyed.select("doc_id", "_hash", "_crc", (F.octet_length(text) + 1).cast("long").alias("size"),
                               word_count(text).alias("words")), "sizes")
     dims = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count("*").alias("n")]
@@ -76,5 +77,6 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
                                    "_bundle long, _shared int")
     placed = (parted(keyed).join(F.broadcast(own), keys, "left").withColumn("_bundle", bundle)
               .join(F.broadcast(shared), "_bundle", "left")
-              .select(*docs.columns, "_hash", "_crc", F.coalesce("_own", "_shared").alias("shard")))
-    return with_start(placed, "shard", ["doc_id", "_hash", "_crc"], F.lit(1).cast("long"), "slot", few=True).drop("_hash", "_crc")
+              .select("row", "doc_id", "_hash", "_crc", F.coalesce("_own", "_shared").alias("shard")))
+    placed = with_start(placed, "shard", ["doc_id", "_hash", "_crc"], F.lit(1).cast("long"), "slot", few=True)
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), "shard", "slot")

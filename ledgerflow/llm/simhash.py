@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.common import whole_row
 from ledgerflow.operators.graph import components, saved
 
 #: Shingle hashes counted at once, so a very long text needs little memory.
@@ -68,7 +69,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, keep: li
     def fingerprint(text: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, width) for t in text], dtype="int64")
 
-    rows = saved(docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.monotonically_increasing_id().alias("row_id"),
+    rows = saved(docs.select(whole_row(docs, keep), F.monotonically_increasing_id().alias("row_id"),
                              fingerprint("text").alias("fingerprint")), "fingerprints")
     prints = rows.groupBy("fingerprint").agg(F.min("row.doc_id").alias("first"))
     groups = components(links(prints, distance)).withColumnRenamed("node", "fingerprint")

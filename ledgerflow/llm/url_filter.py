@@ -70,6 +70,7 @@ def longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
               .withColumn("key", F.xxhash64("host", "path")))
     shared = spark.sparkContext.broadcast(build_filter(listed))
     lengths = sorted(r[0] for r in listed.select(F.length("path")).distinct().collect())  # as many as path lengths
+    deepest = listed.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
 
     @F.pandas_udf("boolean")
     def listed_maybe(key: pd.Series) -> pd.Series:
@@ -78,7 +79,8 @@ def longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
         return pd.Series(((table[block] & words) == words).all(1))
 
     labels = F.split("host", r"\.", -1)
-    endings = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # No listed host has more labels than the deepest, so longer endings match none.
+    endings = F.transform(F.sequence(F.greatest(F.size(labels) - deepest + 1, F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     long_enough = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path"))
     tried = (urls.select("host", "path").distinct()
              .withColumn("ending", F.explode(endings)).withColumn("n", F.explode(long_enough))
