@@ -73,13 +73,13 @@ def retained(values: np.ndarray, common: np.ndarray, share: float) -> tuple[int,
 
 
 def sketched(docs: DataFrame, width: int, keep: list[str] | None) -> tuple[DataFrame, np.ndarray]:
-    """The documents with their ``digest`` (equal for equal sets), number ``n`` and first values (``sketch``) of shingles.
+    """The documents with their ``digest`` (equal for equal sets), number ``n`` and first values (``sketch``, their upper half) of shingles.
 
     Also returns which cells hold several times as many shingles as the average cell, counted on the same pass.
     """
     given = docs.select(whole_row(docs, keep), F.monotonically_increasing_id().alias("row_id"), "text")
     schema = StructType([StructField(f.name, f.dataType) for f in given.schema]
-                        + [StructField("digest", BinaryType()), StructField("n", LongType()), StructField("sketch", ArrayType(LongType())),
+                        + [StructField("digest", BinaryType()), StructField("n", LongType()), StructField("sketch", ArrayType(IntegerType())),
                            StructField("block", IntegerType()), StructField("counts", BinaryType())])
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def sketched(docs: DataFrame, width: int, keep: list[str] | None) -> tuple[DataF
             if sets:
                 total += np.bincount(np.concatenate(sets) & (CELLS - 1), minlength=CELLS).astype(np.int32)
             made = [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([s[:ESTIMATE] for s in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
+                    pa.array([s[:ESTIMATE] >> 32 for s in sets], pa.list_(pa.int32())), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
             kinds = [c.type for c in batch.columns + made[:3]]
             yield pa.RecordBatch.from_arrays(batch.columns + made, schema.names)
         if total.any():
