@@ -15,17 +15,25 @@ PIECES = 1024
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Jobs run inside hand Python ``rows`` rows at a time, so what it makes of long texts stays small."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Jobs run inside see ``value`` as the session's setting ``name``."""
     before = spark.conf.get(name)
-    spark.conf.set(name, str(min(rows, int(before)) if int(before) > 0 else rows))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs run inside hand Python ``rows`` rows at a time, so what it makes of long texts stays small."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(name))
+    with setting(spark, name, str(min(rows, before) if before > 0 else rows)):
+        yield
+
+
 def whole_row(docs: DataFrame, keep: list[str] | None = None) -> Column:
     """The columns in ``keep``, by default all, as one struct named ``row``; names may hold dots."""
     return F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in keep or docs.columns)).alias("row")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from ledgerflow.llm.common import small_batches, whole_row
+from ledgerflow.llm.common import setting, small_batches, whole_row
 from ledgerflow.operators.graph import components, saved
 
 #: Shingles are counted in this many cells to learn which ones are common.
@@ -31,6 +31,8 @@ BLOCKS = 64
 MISS = 1e-9
 #: Values compared to estimate a pair's similarity before the exact check.
 ESTIMATE = 64
+#: From this size on, a scan is filtered by a Bloom filter of the other side of its join before it is shuffled.
+SCAN_FILTER = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -124,7 +126,7 @@ def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> Data
     both = F.array_intersect("a_sketch", "b_sketch")
     union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, ESTIMATE)
     likely = saved(beside(pairs, sets, "sketch").where(F.size(F.array_intersect(union, both)) >= F.size(union) * (share - 0.3)).select("a", "b"), "likely")
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()
+    wanted = saved(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "wanted")
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -136,8 +138,9 @@ def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> Data
             out.append(common * 100 >= (len(one) + len(other) - common) * round(100 * share))
         return pd.Series(out, dtype=bool)
 
-    with small_batches(sets.sparkSession, 200):
-        texts = saved(sets.select("id", "text").join(wanted, "id", "left_semi"), "texts")
+    with small_batches(sets.sparkSession, 200), setting(sets.sparkSession, SCAN_FILTER, "0"):
+        # Ids are never negative; Spark makes a Bloom filter only of a table that has a condition.
+        texts = saved(sets.select("id", "text").join(wanted.where("id >= 0"), "id", "left_semi"), "texts")
         return saved(beside(likely, texts, "text").where(alike("a_text", "b_text")).select("a", "b"), "links")
 
 
