@@ -24,16 +24,14 @@ class Mix:
 
     Sources in code point order (NULL last) get ``weights`` in turn.  The mix
     has ``share`` times the words of the corpus; no source is repeated more
-    than ``most`` times.  ``block`` is the length of a block in words; a source
-    is cut into at least ``least_blocks`` shorter ones, so that a small one
-    can meet its target too.  ``shards`` is the number of output shards.
+    than ``most`` times.  ``block`` is the length of a block in words; only the
+    last of a source is shorter.  ``shards`` is the number of output shards.
     """
 
     weights: tuple[float, ...] = (5, 2, 1)
     share: float = 1.5
     most: float = 2.0
-    block: int = 256
-    least_blocks: int = 100
+    block: int = 128
     shards: int = 64
     seed: int = 0
 
@@ -80,29 +78,43 @@ def permuted_block(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Seri
 
 
 def plan(rows: DataFrame, mix: Mix) -> pd.DataFrame:
-    """One line per source: its size, target, block length, number of blocks and of slots to fill."""
+    """One line per source: its size, target, number of blocks and of slots to fill."""
     found = rows.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     found.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = np.array([r.source_size for r in found], dtype=np.int64)
     goal = targets(sizes, mix)
-    block = np.clip(-(-sizes // mix.least_blocks), 1, mix.block)
-    return pd.DataFrame({"source": [r.source for r in found], "source_no": range(len(found)), "source_size": sizes,
-                         "target": goal, "block": block, "blocks": -(-sizes // block),
-                         "slots": np.minimum(np.rint(goal / block), mix.most * (-(-sizes // block))).astype(np.int64)})
+    blocks = -(-sizes // mix.block)
+    return pd.DataFrame({"source": [r.source for r in found], "source_no": range(len(found)), "source_size": sizes, "target": goal,
+                         "blocks": blocks, "slots": np.minimum(np.rint(goal / np.maximum(sizes, 1) * blocks), mix.most * blocks).astype(np.int64)})
+
+
+def draw_counts(slots: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
+    """How many slots of each source (columns) every shard (rows) holds.
+
+    The shards are equally long, to one slot.  Each draws its counts by a
+    multinomial over what the sources have left, so all slots are used up.
+    """
+    left, drawn = slots.copy(), np.zeros((shards, len(slots)), np.int64)
+    for i, counts in enumerate(drawn):
+        length = left.sum() // (shards - i)
+        while counts.sum() < length:
+            room = left - counts
+            counts[:] = np.minimum(counts + rng.multinomial(length - counts.sum(), room / room.sum()), left)
+        left -= counts
+    return drawn
 
 
 def draw_slots(spark, sources: pd.DataFrame, mix: Mix) -> DataFrame:
     """The block of every slot of the mix: ``source_no``, ``shard``, ``round`` and ``block_no``.
 
-    A source's slots fall on the output shards by a multinomial draw.  Its
+    Every shard draws how many blocks of each source it holds.  A source's
     slots 0, 1, ... map through its permutation, so every block is used once
     before one is used again (``round`` 1).
     """
-    rng, runs = np.random.default_rng(mix.seed), []
-    for s in sources.itertuples():
-        counts = rng.multinomial(s.slots, np.full(mix.shards, 1 / mix.shards))
-        firsts = np.cumsum(counts) - counts
-        runs += [(s.source_no, shard, int(f), int(n), int(s.blocks)) for shard, (f, n) in enumerate(zip(firsts, counts)) if n]
+    counts = draw_counts(sources["slots"].to_numpy(), mix.shards, np.random.default_rng(mix.seed))
+    firsts = counts.cumsum(axis=0) - counts
+    runs = [(int(source), int(shard), int(firsts[shard, source]), int(counts[shard, source]), int(sources["blocks"][source]))
+            for shard, source in np.argwhere(counts)]
     drawn = spark.createDataFrame(runs, "source_no int, shard int, first long, n long, blocks long")
     starts = drawn.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(RUN).cast("long"))))
     until = F.least(F.col("n"), F.col("from") + RUN) - 1
@@ -126,7 +138,7 @@ def take(docs: DataFrame, mix: Mix, keep: list[str]) -> tuple[DataFrame, DataFra
                              word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     sources = plan(rows, mix)
     table = spark.createDataFrame(
-        [(None if r.source is None else str(r.source), r.source_no, r.source_size, r.target, r.block) for r in sources.itertuples()],
+        [(None if r.source is None else str(r.source), r.source_no, r.source_size, r.target, mix.block) for r in sources.itertuples()],
         "name string, source_no int, source_size long, target double, block long")
     narrow = rows.select("doc_id", "source", "row_id", "size", "text_hash")
     placed = with_start(narrow.where("size > 0"), "source", ["doc_id", "text_hash"], F.col("size"), "at")
