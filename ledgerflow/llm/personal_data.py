@@ -24,8 +24,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 #: Four numbers up to 255.
 BYTES = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
-#: A term is a word of at least four letters.
-TERM = r"\p{L}{4,}"
+#: A term is a word of letters; names can be short.
+TERM = r"\p{L}+"
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,13 @@ class Disclosure:
     A term discloses a value in the same text if their pointwise mutual
     information reaches ``most`` times the value's own
     information, both estimated over all documents: a rare word in the
-    only text that holds a value is judged like any other.
+    only text that holds a value is judged like any other.  As a single text
+    would prove that of each of its rare words, a term must also stand within
+    ``near`` characters of a value in one of the texts.
     """
 
     most: float = 0.9
+    near: int = 60
 
 
 def luhn(digits: Column) -> Column:
@@ -56,11 +59,18 @@ def valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(True))
 
 
-def matches(text: Column, kind: str) -> Column:
-    """Every match of a kind with the length of the text between the last one and it."""
+def matches(text: Column, kind: str, near: int) -> Column:
+    """Every match of a kind with the length of the text between the last one and it.
+
+    ``head`` and ``tail`` are the whole words in the first and last ``near`` characters of that text.
+    """
+    def edge(gap: Column, start: int, cut: str) -> Column:
+        return F.when(F.length(gap) > near, F.regexp_replace(F.substring(gap, start, near + 1), cut, "")).otherwise(gap)
+
     hits, gaps = F.regexp_extract_all(text, F.lit(KINDS[kind]), F.lit(0)), F.split(text, KINDS[kind], -1)
     rows = F.transform(F.arrays_zip(hits, gaps), lambda z: F.struct(
-        F.lit(kind).alias("kind"), z["0"].alias("value"), F.length(z["1"]).alias("gap")))
+        F.lit(kind).alias("kind"), z["0"].alias("value"), F.length(z["1"]).alias("gap"),
+        edge(z["1"], 1, r"\p{L}+$").alias("head"), edge(z["1"], -near - 1, r"^\p{L}+").alias("tail")))
     possible = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9][^A-Za-z]*[0-9]")
     return F.when(possible & text.rlike(KINDS[kind]), rows).otherwise(F.array())
 
@@ -77,14 +87,15 @@ def find_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), text.alias("text"),
-                        F.concat(*(matches(text, k) for k in KINDS)).alias("hits"))
+                        F.concat(*(matches(text, k, rule.near) for k in KINDS)).alias("hits"))
     rows = saved(found.withColumn("text", F.when(F.size("hits") > 0, F.col("text"))), "personal-data")
     one = rows.where(F.size("hits") > 0).select("row_id", F.posexplode("hits").alias("i", "hit")).select("row_id", "i", "hit.*")
     so_far = Window.partitionBy("row_id", "kind").orderBy("i")
-    placed = (one.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far))
+    beside = F.concat_ws(" ", "tail", F.lead("head").over(so_far))
+    placed = (one.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(so_far)).withColumn("beside", beside)
               .where(F.col("value").isNotNull() & valid(F.col("kind"), F.col("value")))
               .withColumn("start", F.col("end") - F.length("value")))
-    placed = saved(placed.select("row_id", "kind", "value", "start", "end"), "values")
+    placed = saved(placed.select("row_id", "kind", "value", "start", "end", "beside"), "values")
     telling = disclosing(docs, rows, placed, rule).groupBy("row_id").agg(F.collect_set("term").alias("terms"))
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     every = (placed.select("row_id", place.alias("place"), "start", "end", "kind")
@@ -122,7 +133,8 @@ def disclosing(docs: DataFrame, rows: DataFrame, values: DataFrame, rule: Disclo
 
     Values held by the same documents are weighed as one.  As n_vt is at most
     n_v, a term in more than n (n_v / n)^most documents can't disclose the
-    value, so only rarer ones are paired with it.
+    value, so only rarer ones are paired with it.  Only terms that stand near a
+    value in one of these documents count, but then in all of them.
     """
     n = max(rows.count(), 1)
     held = values.select("row_id", "kind", "value").distinct()
@@ -139,7 +151,10 @@ def disclosing(docs: DataFrame, rows: DataFrame, values: DataFrame, rule: Disclo
     shared = F.log(n * F.col("n_vt") / (F.col("n_v") * F.col("n_t")))
     told = (pairs.groupBy("holders", "n_v", "term", "n_t").agg(F.count("*").alias("n_vt"))
             .where(shared >= rule.most * F.log(F.lit(n) / F.col("n_v")) - 1e-9))
-    return pairs.join(told, ["holders", "n_v", "term"], "left_semi").select("row_id", "term").distinct()
+    near = values.select("row_id", F.explode(terms_of(F.col("beside"))).alias("term")).distinct()
+    for known in (told, pairs.join(near, ["row_id", "term"], "left_semi")):
+        pairs = pairs.join(known, ["holders", "n_v", "term"], "left_semi")
+    return pairs.select("row_id", "term").distinct()
 
 
 def redact(text: Column, spans: Column) -> Column:
