@@ -55,8 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-ckpt-"))
+        root = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -11,8 +11,6 @@ def spark():
     session = build_session("local[4]", app_name="ledgerflow-tests", shuffle_partitions=4,
                             extra={"spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerflow-tests-"))
     yield session
     session.stop()
 
