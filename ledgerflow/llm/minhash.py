@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from ledgerflow.llm.common import setting, small_batches, whole_row
-from ledgerflow.operators.graph import components, saved
+from ledgerflow.operators.graph import components, saved, working_tables
 
 #: Shingles are counted in this many cells to learn which ones are common.
 CELLS = 1 << 20
@@ -125,8 +125,6 @@ def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> Data
 
     both = F.array_intersect("a_sketch", "b_sketch")
     union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, ESTIMATE)
-    likely = saved(beside(pairs, sets, "sketch").where(F.size(F.array_intersect(union, both)) >= F.size(union) * (share - 0.3)).select("a", "b"), "likely")
-    wanted = saved(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "wanted")
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -138,10 +136,14 @@ def similar(pairs: DataFrame, sets: DataFrame, width: int, share: float) -> Data
             out.append(common * 100 >= (len(one) + len(other) - common) * round(100 * share))
         return pd.Series(out, dtype=bool)
 
-    with small_batches(sets.sparkSession, 200), setting(sets.sparkSession, SCAN_FILTER, "0"):
-        # Ids are never negative; Spark makes a Bloom filter only of a table that has a condition.
-        texts = saved(sets.select("id", "text").join(wanted.where("id >= 0"), "id", "left_semi"), "texts")
-        return saved(beside(likely, texts, "text").where(alike("a_text", "b_text")).select("a", "b"), "links")
+    with working_tables() as keep:
+        pairs = saved(pairs, "pairs")
+        likely = saved(beside(pairs, sets, "sketch").where(F.size(F.array_intersect(union, both)) >= F.size(union) * (share - 0.3)).select("a", "b"), "likely")
+        wanted = saved(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "wanted")
+        with small_batches(sets.sparkSession, 200), setting(sets.sparkSession, SCAN_FILTER, "0"):
+            # Ids are never negative; Spark makes a Bloom filter only of a table that has a condition.
+            texts = saved(sets.select("id", "text").join(wanted.where("id >= 0"), "id", "left_semi"), "texts")
+            return keep(saved(beside(likely, texts, "text").where(alike("a_text", "b_text")).select("a", "b"), "links"))
 
 
 def links(rows: DataFrame, distinct: DataFrame, crowded: np.ndarray, width: int, share: float) -> DataFrame:
@@ -162,10 +164,11 @@ def links(rows: DataFrame, distinct: DataFrame, crowded: np.ndarray, width: int,
         known: dict[bytes, int] = {}
         return pd.DataFrame([retained(shingle_set(t, width, known), common.value, share) for t in text], columns=["own", "first"])
 
-    with small_batches(rows.sparkSession):
-        lists = saved(rows.where("n > 0").select("id", "n", first_values("text").alias("s")), "sketches")
-    lists = saved(lists.join(distinct, "id", "left_semi").select("id", "n", "s.own", F.posexplode("s.first").alias("at", "value")), "lists")
-    lists = saved(lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value", "left_semi"), "shared-lists")
+    with working_tables() as keep:
+        with small_batches(rows.sparkSession):
+            lists = saved(rows.where("n > 0").select("id", "n", first_values("text").alias("s")), "sketches")
+        lists = saved(lists.join(distinct, "id", "left_semi").select("id", "n", "s.own", F.posexplode("s.first").alias("at", "value")), "lists")
+        lists = keep(saved(lists.join(lists.groupBy("value").count().where("count > 1").select("value"), "value", "left_semi"), "shared-lists"))
 
     def possible(a: str, b: str) -> Column:
         """Whether two sets can be similar if this is the first value that they share."""
@@ -177,7 +180,7 @@ def links(rows: DataFrame, distinct: DataFrame, crowded: np.ndarray, width: int,
         other = right.select("value", *(F.col(c).alias(f"r_{c}") for c in ("id", "n", "at", "label")))
         pairs = left.join(other, "value").where((F.col("label") != F.col("r_label")) & possible("", "r_"))
         pairs = pairs.select(F.least("id", "r_id").alias("a"), F.greatest("id", "r_id").alias("b")).distinct()
-        return similar(saved(pairs, "pairs"), rows, width, share)
+        return similar(pairs, rows, width, share)
 
     alone = lists.withColumn("label", F.col("id"))
     typical = alone.groupBy("value").agg(F.min(F.struct("own", "id", "n", "at", "label")).alias("hub")).select("value", "hub.*")
@@ -202,8 +205,9 @@ def similar_texts(docs: DataFrame, width: int = 5, share: float = 0.8, keep: lis
     """
     rows, crowded = sketched(docs, width, keep)
     firsts = saved(rows.where("n > 0").groupBy("digest").agg(F.min("row_id").alias("id"), F.min("row.doc_id").alias("first")), "sets")
-    groups = components(links(rows.withColumnRenamed("row_id", "id"), firsts.select("id"), crowded, width, share)).withColumnRenamed("node", "id")
-    labelled = saved(firsts.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")), "groups")
+    with working_tables() as kept:
+        groups = components(links(rows.withColumnRenamed("row_id", "id"), firsts.select("id"), crowded, width, share)).withColumnRenamed("node", "id")
+        labelled = kept(saved(firsts.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id")), "groups"))
     least = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     found = labelled.join(least, "label").select("digest", "component_id")
     own = F.when(F.col("n") == 0, F.col("row.doc_id")).otherwise(F.col("component_id"))

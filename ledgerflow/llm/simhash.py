@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import whole_row
-from ledgerflow.operators.graph import components, saved
+from ledgerflow.operators.graph import components, saved, working_tables
 
 #: Shingle hashes counted at once, so a very long text needs little memory.
 CHUNK = 1 << 17
@@ -72,9 +72,10 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, keep: li
     rows = saved(docs.select(whole_row(docs, keep), F.monotonically_increasing_id().alias("row_id"),
                              fingerprint("text").alias("fingerprint")), "fingerprints")
     prints = rows.groupBy("fingerprint").agg(F.min("row.doc_id").alias("first"))
-    groups = components(links(prints, distance)).withColumnRenamed("node", "fingerprint")
-    labelled = saved(prints.join(groups, "fingerprint", "left")
-                     .withColumn("label", F.coalesce("label", "fingerprint")), "groups")
+    with working_tables() as kept:
+        groups = components(links(prints, distance)).withColumnRenamed("node", "fingerprint")
+        labelled = kept(saved(prints.join(groups, "fingerprint", "left")
+                              .withColumn("label", F.coalesce("label", "fingerprint")), "groups"))
     least = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
     return rows.join(labelled.join(least, "label").select("fingerprint", "label", "component_id"), "fingerprint")
 
