@@ -3,19 +3,29 @@
 A Bradley-Terry model gives every document a strength; the chance that one is
 preferred to another is the logistic function of the difference in strength.
 Strength is linear in text features, so learning it is a logistic loss on
-feature differences of (good, bad) pairs.
+feature differences of (good, bad) pairs.  All labelled documents are learnt
+from: they are dealt into groups, and in each group every good document meets
+every bad one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.graph import saved, working_tables
+
 #: The score at the threshold quantile.
 CUT = 0.3
+#: Documents of either kind that a group holds on average, if there are as many.
+GROUP = 500
+#: Strengths are told apart to this many decimals where the threshold is sought.
+DECIMALS = 3
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -37,49 +47,106 @@ def text_features(text: str | None) -> np.ndarray:
     return np.concatenate([ascii_share, shape])
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
+@F.pandas_udf(T.BinaryType())
 def features(text: pd.Series) -> pd.Series:
-    return pd.Series([text_features(t) for t in text], dtype=object)
+    """``text_features`` as the bytes of 32-bit floats."""
+    return pd.Series([text_features(t).astype(np.float32).tobytes() for t in text], dtype=object)
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(float)
+
+
+SIZE = len(text_features(""))
+
 
+def dealt(rows: DataFrame, good: int, bad: int) -> DataFrame:
+    """Groups of labelled ``rows`` (doc_id, quality, x) as lists ``good`` and ``bad`` of features.
 
-def fit_preferences(better: np.ndarray, worse: np.ndarray, l2: float = 1.0) -> np.ndarray:
-    """Weights under which ``better[i]`` outranks ``worse[i]``: Newton steps on the logistic loss."""
-    x = better - worse
-    w = np.zeros(x.shape[1])
+    The rarer kind is dealt into groups of some ``GROUP`` documents.  Each of
+    these is repeated until the other kind, too, fits in groups of that size,
+    so every document meets documents of the other kind.
+    """
+    parts = max(min(good, bad) // GROUP, 1)
+    times = max(max(good, bad) // (parts * GROUP), 1)
+    rarer = F.col("quality") == int(good < bad)
+    part, copy = F.pmod(F.xxhash64("doc_id"), F.lit(parts)), F.pmod(F.xxhash64("doc_id", F.lit("copy")), F.lit(times))
+    copies = F.when(rarer, F.sequence(F.lit(0), F.lit(times - 1))).otherwise(F.array(copy.cast("int")))
+    return (rows.select("quality", "x", part.alias("part"), F.explode(copies).alias("copy")).groupBy("part", "copy")
+            .agg(*[F.collect_list(F.when(F.col("quality") == q, F.col("x"))).alias(name) for q, name in ((1, "good"), (0, "bad"))])
+            .select("good", "bad"))
+
+
+def slopes(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Gradient and, row by row, curvature of the log-likelihood that each of ``good`` outranks each of ``bad``; then the number of pairs."""
+    miss = 1 / (1 + np.exp(np.clip((good @ w)[:, None] - bad @ w, -30, 30)))
+    sure = miss * (1 - miss)
+    cross = good.T @ sure @ bad
+    curve = (good.T * sure.sum(1)) @ good + (bad.T * sure.sum(0)) @ bad - cross - cross.T
+    return np.concatenate([miss.sum(1) @ good - miss.sum(0) @ bad, curve.ravel(), [miss.size]])
+
+
+def fit_preferences(groups: DataFrame, weight: float, l2: float = 1.0) -> np.ndarray:
+    """Weights under which good documents outrank the bad ones of their group: Newton steps on the logistic loss.
+
+    All pairs together weigh ``weight``.  Each step is one pass over the
+    groups, whose tasks hand on nothing but their sums.
+    """
+    w = np.zeros(SIZE)
     for _ in range(25):
-        miss = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (miss * (1 - miss))[:, None]).T @ x + l2 * np.eye(len(w)), x.T @ miss - l2 * w)
-        w += step
+        def summed(batches: Iterator[pd.DataFrame], w: np.ndarray = w) -> Iterator[pd.DataFrame]:
+            total = np.zeros(SIZE + SIZE ** 2 + 1)
+            for batch in batches:
+                for good, bad in zip(batch["good"], batch["bad"]):
+                    if len(good) and len(bad):
+                        total += slopes(unpacked(good), unpacked(bad), w)
+            yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
+
+        sums = groups.mapInPandas(summed, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+        total = sums.sort_values("at")["value"].to_numpy()
+        total = total[:-1] * weight / total[-1]
+        step = np.linalg.solve(total[SIZE:].reshape(SIZE, SIZE) + l2 * np.eye(SIZE), total[:SIZE] - l2 * w)
+        w = w + step
         if np.abs(step).max() < 1e-6:
             break
-    return w
+    return w.round(6)  # sums taken in another order give the same weights
+
+
+def quantile(rows: DataFrame, w: np.ndarray, share: float) -> float:
+    """The strength below which ``share`` of the documents in ``rows`` (x) lie, between the two nearest ones."""
+    @F.pandas_udf("double")
+    def strength(x: pd.Series) -> pd.Series:
+        return pd.Series((unpacked(list(x)) @ w).round(DECIMALS) if len(x) else [], dtype=float)
+
+    found = rows.groupBy(strength("x").alias("strength")).count().toPandas().sort_values("strength")
+    upto = found["count"].cumsum().to_numpy()
+    place = share * (upto[-1] - 1)
+    near = np.searchsorted(upto, [np.floor(place), np.ceil(place)], side="right")
+    low, high = found["strength"].to_numpy()[near]
+    return float(low + (high - low) * (place % 1))
 
 
-def quality_score(docs: DataFrame, labels: DataFrame, sample: int = 4000, rivals: int = 20) -> Column:
-    """Fit on labelled documents and return the score expression over a ``text`` column.
+def quality_score(docs: DataFrame, labels: DataFrame, rivals: int = 20) -> Column:
+    """Fit on all labelled documents and return the score expression over a ``text`` column.
 
     ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1) hold the
-    rows to learn from.  At most ``sample`` labelled documents, picked by a
-    hash of their id, are used; each bad one meets ``rivals`` good ones.  The
-    threshold is the quantile of the sample's strengths at its share of bad
-    documents; there the score is ``CUT``.
+    rows to learn from.  What a bad document's comparisons tell weighs as much
+    as ``rivals`` of them.  The threshold is the quantile of all labelled
+    documents' strengths at their share of bad ones; there the score is ``CUT``.
 
     NULL text counts as empty; NULL ids and labels are not learnt from;
     repeated label rows count once.  Without both kinds of label every score
     is 0.5.
     """
-    picked = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "quality", features("text").alias("x")).collect())
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.x))
-    x, y = np.array([r.x for r in rows]), np.array([r.quality for r in rows])
-    if len(set(y)) < 2:
-        return F.lit(0.5)
-    good, bad = x[y == 1], x[y == 0]
-    against = np.random.default_rng(0).integers(len(good), size=(len(bad), rivals))
-    weights = fit_preferences(good[against.ravel()], np.repeat(bad, rivals, axis=0))
-    threshold = float(np.quantile(x @ weights, (y == 0).mean()))
+    known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
+    with working_tables():
+        # Features are short, whatever the texts; so they are what a join may have to shuffle.
+        rows = saved(docs.select("doc_id", features("text").alias("x")).join(known, "doc_id"), "labelled")
+        good, bad = rows.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
+        if not good or not bad:
+            return F.lit(0.5)
+        weights = fit_preferences(saved(dealt(rows, good, bad), "groups"), rivals * bad)
+        threshold = quantile(rows, weights, bad / (good + bad))
     offset = np.log(CUT / (1 - CUT)) - threshold
 
     @F.pandas_udf("double")

@@ -222,6 +222,19 @@ def test_preferred_documents_score_higher(spark):
     assert {r[0] for r in docs.select(quality.quality_score(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    """One kind of bad text occurs in a single document among thousands; its copies are still told from good ones."""
+    texts = [("all is well here", 1)] * 6000 + [("#### ####", 0)] * 600 + [("~~~~ ~~~~", 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, (_, q) in enumerate(texts)], "doc_id long, quality int")
+    rows = docs.select("doc_id", quality.features("text").alias("x")).join(labels, "doc_id")
+    groups = quality.dealt(rows, 6000, 601).collect()
+    assert sum(len(g.good) for g in groups) == 6000 and len({x for g in groups for x in g.bad}) == 2
+    assert all(len(g.good) and len(g.bad) for g in groups)
+    score = {r.text: r.score for r in docs.distinct().select("text", quality.quality_score(docs, labels).alias("score")).distinct().collect()}
+    assert score["~~~~ ~~~~"] < quality.CUT <= score["all is well here"]
+
+
 # Invented addresses and numbers.
 PERSONAL = ["write to a.b@mail.example.org or c@d, é x@y.zz_q@r.ss", "at 10.0.0.255 not 10.0.0.256 nor 1.2.3.4.5.6.7.8",
             "card 4111 1111 1111 1111, 4111-1111-1111-1112", "call +49 (30) 1234-5678. or +1 2", "+" * 50 + "1" * 5000, "@" * 999, None, ""]
