@@ -3,9 +3,10 @@
 A Bradley-Terry model gives every document a strength; the chance that one is
 preferred to another is the logistic function of the difference in strength.
 Strength is linear in text features, so learning it is a logistic loss on
-feature differences of (good, bad) pairs.  All labelled documents are learnt
-from: they are dealt into groups, and in each group every good document meets
-every bad one.
+feature differences of (good, bad) pairs.  Every labelled good document is
+compared with every bad one.  This takes no list of pairs: what a document's
+comparisons add depends only on its own strength and on how many documents of
+the other kind have which strength.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ledgerflow.operators.graph import saved, working_tables
 
 #: The score at the threshold quantile.
 CUT = 0.3
+#: Distance of the points at which documents are counted by strength.
+STEP = 0.001
 #: Documents of either kind that a group holds on average, if there are as many.
 GROUP = 500
 #: Strengths are told apart to this many decimals where the threshold is sought.
@@ -54,7 +57,7 @@ def features(text: pd.Series) -> pd.Series:
 
 
 def unpacked(rows: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(float)
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), SIZE).astype(float)
 
 
 SIZE = len(text_features(""))
@@ -77,35 +80,68 @@ def dealt(rows: DataFrame, good: int, bad: int) -> DataFrame:
             .select("good", "bad"))
 
 
-def slopes(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Gradient and, row by row, curvature of the log-likelihood that each of ``good`` outranks each of ``bad``; then the number of pairs."""
+def strength(w: np.ndarray) -> Column:
+    """Strength under weights ``w`` of a document with features ``x``."""
+    @F.pandas_udf("double")
+    def weighed(x: pd.Series) -> pd.Series:
+        return pd.Series(unpacked(list(x)) @ w)
+
+    return weighed(F.col("x"))
+
+
+def upsets(rows: DataFrame, w: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Points of strength; the chance that a good document there loses to a bad one, and that a bad one there beats a good one.
+
+    Both are means over all documents of the other kind in ``rows``
+    (quality, x).  Each of these counts at the two points beside its strength,
+    the more the nearer it is.
+    """
+    found = (rows.select("quality", (strength(w) / STEP).alias("place")).groupBy("quality", F.floor("place").alias("point"))
+             .agg(F.count("*").alias("n"), F.sum("place").alias("places")).toPandas())
+    first = found["point"].min()
+    at, beyond = found["point"] - first, found["places"] - found["n"] * found["point"]
+    share = np.zeros((2, at.max() + 2))
+    np.add.at(share, (found["quality"], at), found["n"] - beyond)
+    np.add.at(share, (found["quality"], at + 1), beyond)
+    share /= share.sum(1, keepdims=True)
+    size = share.shape[1]
+    wins = 1 / (1 + np.exp(-np.clip(STEP * np.arange(1 - size, size), -30, 30)))
+    return STEP * (first + np.arange(size)), np.convolve(share[0], wins[::-1], "valid"), np.convolve(share[1], wins, "valid")
+
+
+def curvature(good: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Curvature, row by row, of the log-likelihood that each of ``good`` outranks each of ``bad``."""
     miss = 1 / (1 + np.exp(np.clip((good @ w)[:, None] - bad @ w, -30, 30)))
     sure = miss * (1 - miss)
     cross = good.T @ sure @ bad
-    curve = (good.T * sure.sum(1)) @ good + (bad.T * sure.sum(0)) @ bad - cross - cross.T
-    return np.concatenate([miss.sum(1) @ good - miss.sum(0) @ bad, curve.ravel(), [miss.size]])
+    return ((good.T * sure.sum(1)) @ good + (bad.T * sure.sum(0)) @ bad - cross - cross.T).ravel()
 
 
-def fit_preferences(groups: DataFrame, weight: float, l2: float = 1.0) -> np.ndarray:
-    """Weights under which good documents outrank the bad ones of their group: Newton steps on the logistic loss.
+def fit_preferences(rows: DataFrame, groups: DataFrame, weight: float, l2: float = 1.0) -> np.ndarray:
+    """Weights under which the good documents of ``rows`` outrank the bad ones: Newton steps on the logistic loss of all pairs.
 
-    All pairs together weigh ``weight``.  Each step is one pass over the
-    groups, whose tasks hand on nothing but their sums.
+    All pairs together weigh ``weight``.  ``groups`` are the same documents,
+    ``dealt``.  The curvature comes from the pairs inside groups; it sets how
+    far a step goes, not where the steps end.  Tasks hand on nothing but sums.
     """
     w = np.zeros(SIZE)
-    for _ in range(25):
-        def summed(batches: Iterator[pd.DataFrame], w: np.ndarray = w) -> Iterator[pd.DataFrame]:
-            total = np.zeros(SIZE + SIZE ** 2 + 1)
+    for _ in range(50):
+        points, loses, beats = upsets(rows, w)
+
+        def summed(batches: Iterator[pd.DataFrame], w: np.ndarray = w, points: np.ndarray = points,
+                   loses: np.ndarray = loses, beats: np.ndarray = beats) -> Iterator[pd.DataFrame]:
+            total = np.zeros(2 * SIZE + SIZE ** 2 + 3)
             for batch in batches:
-                for good, bad in zip(batch["good"], batch["bad"]):
-                    if len(good) and len(bad):
-                        total += slopes(unpacked(good), unpacked(bad), w)
+                for good, bad in zip(map(unpacked, batch["good"]), map(unpacked, batch["bad"])):
+                    total += np.concatenate([np.interp(good @ w, points, loses) @ good, np.interp(bad @ w, points, beats) @ bad,
+                                             curvature(good, bad, w), [len(good), len(bad), len(good) * len(bad)]])
             yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
 
         sums = groups.mapInPandas(summed, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
-        total = sums.sort_values("at")["value"].to_numpy()
-        total = total[:-1] * weight / total[-1]
-        step = np.linalg.solve(total[SIZE:].reshape(SIZE, SIZE) + l2 * np.eye(SIZE), total[:SIZE] - l2 * w)
+        up, down, curve, (good, bad, pairs) = np.split(sums.sort_values("at")["value"].to_numpy(), [SIZE, 2 * SIZE, -3])
+        # Means, as groups repeat each document of the rarer kind equally often.
+        slope, curve = weight * (up / good - down / bad), weight * curve.reshape(SIZE, SIZE) / pairs
+        step = np.linalg.solve(curve + l2 * np.eye(SIZE), slope - l2 * w)
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
@@ -114,11 +150,7 @@ def fit_preferences(groups: DataFrame, weight: float, l2: float = 1.0) -> np.nda
 
 def quantile(rows: DataFrame, w: np.ndarray, share: float) -> float:
     """The strength below which ``share`` of the documents in ``rows`` (x) lie, between the two nearest ones."""
-    @F.pandas_udf("double")
-    def strength(x: pd.Series) -> pd.Series:
-        return pd.Series((unpacked(list(x)) @ w).round(DECIMALS) if len(x) else [], dtype=float)
-
-    found = rows.groupBy(strength("x").alias("strength")).count().toPandas().sort_values("strength")
+    found = rows.groupBy(F.round(strength(w), DECIMALS).alias("strength")).count().toPandas().sort_values("strength")
     upto = found["count"].cumsum().to_numpy()
     place = share * (upto[-1] - 1)
     near = np.searchsorted(upto, [np.floor(place), np.ceil(place)], side="right")
@@ -145,7 +177,7 @@ def quality_score(docs: DataFrame, labels: DataFrame, rivals: int = 20) -> Colum
         good, bad = rows.agg(F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)).first()
         if not good or not bad:
             return F.lit(0.5)
-        weights = fit_preferences(saved(dealt(rows, good, bad), "groups"), rivals * bad)
+        weights = fit_preferences(rows, saved(dealt(rows, good, bad), "groups"), rivals * bad)
         threshold = quantile(rows, weights, bad / (good + bad))
     offset = np.log(CUT / (1 - CUT)) - threshold
 

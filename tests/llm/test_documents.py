@@ -235,6 +235,17 @@ def test_quality_is_learnt_from_every_label(spark):
     assert score["~~~~ ~~~~"] < quality.CUT <= score["all is well here"]
 
 
+def test_every_good_document_is_compared_with_every_bad_one(spark, monkeypatch):
+    """Scores are those of a fit on all pairs, however the documents are dealt into groups."""
+    docs = frame(spark, documents(300)[:300])
+    labels = spark.createDataFrame([(i, int(i * i % 11 > 3)) for i in range(300)], "doc_id long, quality int")
+    together = [r[0] for r in docs.orderBy("doc_id").select(quality.quality_score(docs, labels)).collect()]
+    monkeypatch.setattr(quality, "GROUP", 20)
+    apart = [r[0] for r in docs.orderBy("doc_id").select(quality.quality_score(docs, labels)).collect()]
+    assert max(together) - min(together) > 0.1
+    assert apart == pytest.approx(together, abs=1e-5)
+
+
 # Invented addresses and numbers.
 PERSONAL = ["write to a.b@mail.example.org or c@d, é x@y.zz_q@r.ss", "at 10.0.0.255 not 10.0.0.256 nor 1.2.3.4.5.6.7.8",
             "card 4111 1111 1111 1111, 4111-1111-1111-1112", "call +49 (30) 1234-5678. or +1 2", "+" * 50 + "1" * 5000, "@" * 999, None, ""]
